@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import aliases, credits, crew, episodes, people, ratings, titles
-from marquee.sources.catalogue import load_table
+from marquee.plans import (aliases, approximate, catalogue, credits, crew, episodes, learning, network,
+                           people, profiling, quality, ratings, reports, snapshots, titles)
+from marquee.session import fresh_folder
+from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table
+from marquee.sources.sinks import read_text_file, report_csv_round_trip, write_scalar_report
+from marquee.streaming import feeds
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -181,3 +185,236 @@ def title_localization_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def region_dvd_rank(spark: SparkSession, root: str) -> DataFrame:
     return aliases.region_dvd_rank(_t(spark, root, "title_akas"))
+
+
+# profiling
+def table_preview(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_preview(_t(spark, root, "title_basics"))
+
+
+def table_row_count(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_row_count({n: _t(spark, root, n) for n in ALL_TABLES})
+
+
+def table_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_column_profile({n: _t(spark, root, n) for n in ALL_TABLES})
+
+
+def table_describe(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_describe(_t(spark, root, "title_basics"))
+
+
+def table_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.table_numeric_summary(_t(spark, root, "title_basics"))
+
+
+# quality
+def source_not_null_check(spark: SparkSession, root: str) -> DataFrame:
+    tables = {n: _t(spark, root, n) for n in CATALOGUE_TABLES}
+    quality.quarantine_not_null(tables, fresh_folder(spark, "source_not_null_check"))
+    return quality.source_not_null_check(tables)
+
+
+def reference_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reference_integrity_check({n: _t(spark, root, n) for n in ALL_TABLES})
+
+
+def duplicate_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "duplicate_row_quarantine")
+    tables = {n: _t(spark, root, n) for n in quality.DUPLICATE_TABLES}
+    for name, df in tables.items():
+        quality.write_deduplicated(df, f"{out}/clean/{name}", f"{out}/quarantine/{name}")
+    return quality.duplicate_counts(tables)
+
+
+# writing reports
+def report_csv_write(spark: SparkSession, root: str) -> DataFrame:
+    return report_csv_round_trip(_t(spark, root, "name_basics"), fresh_folder(spark, "report_csv_write"))
+
+
+def report_scalar_write(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "report_scalar_write")
+    name = "title_ratings_bq_1"
+    path = write_scalar_report(ratings.ratings_high_count(_t(spark, root, "title_ratings")), out, name)
+    return spark.createDataFrame([(name, read_text_file(spark, path))], "report string, content string")
+
+
+def catalogue_report_batch(spark: SparkSession, root: str) -> DataFrame:
+    tables = {n: _t(spark, root, n) for n in CATALOGUE_TABLES}
+    return reports.run_report_batch(spark, tables, fresh_folder(spark, "catalogue_report_batch"))
+
+
+# cross-table reports
+def series_episode_summary(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.series_episode_summary(_t(spark, root, "title_episode"), _t(spark, root, "title_ratings"),
+                                            _t(spark, root, "title_basics"))
+
+
+def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "person_filmography")
+    catalogue.person_filmography(_t(spark, root, "title_principals"), _t(spark, root, "name_basics"),
+                                 _t(spark, root, "title_basics")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def person_rating_profile(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.person_rating_profile(_t(spark, root, "title_principals"), _t(spark, root, "title_ratings"))
+
+
+def genre_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.genre_year_stats(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"))
+
+
+def title_wide_record(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "title_wide_record")
+    catalogue.title_wide_record(
+        _t(spark, root, "title_basics"), _t(spark, root, "title_ratings"), _t(spark, root, "title_crew"),
+        _t(spark, root, "title_episode"), _t(spark, root, "title_principals"),
+        _t(spark, root, "title_akas")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def cast_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.cast_size_distribution(_t(spark, root, "title_principals"), _t(spark, root, "title_basics"))
+
+
+def known_for_credit_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.known_for_credit_mismatch(_t(spark, root, "name_basics"), _t(spark, root, "title_principals"))
+
+
+def region_language_counts(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.region_language_counts(_t(spark, root, "title_akas"))
+
+
+def title_type_decade_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.title_type_decade_rollup(_t(spark, root, "title_basics"))
+
+
+def runtime_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.runtime_quantiles_by_type(_t(spark, root, "title_basics"))
+
+
+def top_titles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.top_titles_per_genre(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"))
+
+
+def director_writer_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.director_writer_pairs(_t(spark, root, "title_crew"))
+
+
+def duplicate_title_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.duplicate_title_text_groups(_t(spark, root, "title_basics"))
+
+
+def person_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.person_duplicate_candidates(_t(spark, root, "name_basics"))
+
+
+def title_sample_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.title_sample_by_type(_t(spark, root, "title_basics"))
+
+
+# approximate answers
+def approx_people_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_people_per_category(_t(spark, root, "title_principals"))
+
+
+def approx_titles_per_region(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_titles_per_region(_t(spark, root, "title_akas"))
+
+
+def approx_rating_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_rating_quantiles_by_type(_t(spark, root, "title_basics"),
+                                                       _t(spark, root, "title_ratings"))
+
+
+def approx_top_credited_people(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_top_credited_people(_t(spark, root, "title_principals"))
+
+
+# the observation feed
+def ratings_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "ratings_snapshot_upsert")
+    snapshots.ratings_snapshot_upsert(_t(spark, root, "title_ratings"), _t(spark, root, "rating_snapshots")) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def vote_gains_daily(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "vote_gains_daily")
+    feed = feeds.read_table_stream(spark, root, "rating_snapshots")
+    return feeds.stream_vote_gains(spark, feed, f"{run}/out", f"{run}/checkpoint")
+
+
+def trending_titles_daily(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.trending_titles_daily(snapshots.vote_gains_daily(_t(spark, root, "rating_snapshots")))
+
+
+def vote_count_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.vote_count_regressions(_t(spark, root, "rating_snapshots"))
+
+
+def late_snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "late_snapshot_quarantine")
+    return snapshots.split_late_rows(_t(spark, root, "rating_snapshots"), f"{run}/quarantine",
+                                     f"{run}/on_time")
+
+
+def vote_growth_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.vote_growth_forecast(_t(spark, root, "rating_snapshots"))
+
+
+# streams
+def snapshot_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "snapshot_stream_dedup")
+    feed = feeds.read_table_stream(spark, root, "rating_snapshots")
+    return feeds.stream_dedup(spark, feed, f"{run}/clean", f"{run}/checkpoint")
+
+
+def snapshot_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "snapshot_hourly_counts")
+    feed = feeds.read_table_stream(spark, root, "rating_snapshots")
+    return feeds.stream_hourly_counts(spark, feed, f"{run}/out", f"{run}/checkpoint")
+
+
+def ratings_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "ratings_upsert_stream")
+    feed = feeds.read_table_stream(spark, root, "rating_snapshots")
+    return feeds.stream_ratings_upsert(spark, _t(spark, root, "title_ratings"), feed, f"{run}/table",
+                                       f"{run}/checkpoint")
+
+
+def credits_category_running_counts(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "credits_category_running_counts")
+    stream = feeds.read_table_stream(spark, root, "title_principals")
+    return feeds.stream_category_counts(spark, stream, f"{run}/out", f"{run}/checkpoint")
+
+
+# collaboration network
+def collaboration_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_pairs(_t(spark, root, "title_principals"))
+
+
+def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_components(_t(spark, root, "title_principals"))
+
+
+def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    return network.degrees_of_separation(_t(spark, root, "title_principals"))
+
+
+def person_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return network.person_pagerank(_t(spark, root, "title_principals"))
+
+
+# models
+def rating_regression(spark: SparkSession, root: str) -> DataFrame:
+    run = fresh_folder(spark, "rating_regression")
+    return learning.rating_regression(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"),
+                                      model_dir=f"{run}/model")
+
+
+def person_profession_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.person_profession_clusters(_t(spark, root, "name_basics"),
+                                               _t(spark, root, "title_principals"),
+                                               _t(spark, root, "title_basics"))

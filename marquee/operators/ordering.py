@@ -157,3 +157,29 @@ def attach_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Sequence[C
         cond = term if cond is None else cond & term
     joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_g_{k}" for k in keys])
+
+
+def running_max_before(per_key: DataFrame, key: str, value: str, out_col: str,
+                       buckets: int = 64) -> DataFrame:
+    """For each distinct ``key`` (ascending), max(``value``) over strictly smaller keys.
+
+    ``per_key`` has one row per non-NULL key.  As in ``cumulative_by_key``,
+    keys are split into ranges from approximate quantiles; each range is
+    scanned by its own task and a table with one row per range carries the
+    maxima of the ranges before it.  The smallest key gets NULL.
+    """
+    keyed = per_key.where(F.col(key).isNotNull())
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = keyed.agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
+    # one-row table of bounds: its size is fixed by ``buckets``
+    bucketed = (keyed.crossJoin(F.broadcast(bounds))
+                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key))))
+                .drop("_bounds"))
+    tops = bucketed.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select("_bucket", F.max("_top").over(before).alias("_prior"))
+    within = (Window.partitionBy("_bucket").orderBy(key)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (bucketed.join(F.broadcast(offsets), "_bucket")
+            .select(*per_key.columns,
+                    F.greatest(F.col("_prior"), F.max(value).over(within)).alias(out_col)))
