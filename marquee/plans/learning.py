@@ -1,7 +1,7 @@
 """Models learned from the catalogue: rating prediction, vote forecasts, clusters.
 
 Training runs on Spark ML, which fits models with distributed passes over
-the data (tree statistics and k-means updates are aggregated per task and
+the data (gradient and k-means statistics are aggregated per task and
 merged), so no table is pulled to one machine.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +42,19 @@ def rating_features(basics: DataFrame, ratings: DataFrame) -> DataFrame:
                     F.coalesce(F.log1p(F.col("num_votes")), F.lit(-1.0)).alias("log_votes")))
 
 
-def rating_pipeline(max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def rating_pipeline(reg_param: float = 0.05) -> Pipeline:
+    """Ridge regression over one-hot type, multi-hot genres and numeric fields.
+
+    A linear model with an L2 penalty generalizes well from a few thousand
+    rated titles and trains in a handful of distributed passes.
+    """
     numeric = ["start_year_f", "start_year_missing", "run_years", "log_runtime", "adult", "log_votes"]
     return Pipeline(stages=[
         StringIndexer(inputCol="title_type", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCol="type_idx", outputCol="type_vec", handleInvalid="keep"),
         CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True),
         VectorAssembler(inputCols=["type_vec", "genre_vec", *numeric], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                     stepSize=0.1, seed=seed),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param),
     ])
 
 

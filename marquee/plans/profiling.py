@@ -108,3 +108,36 @@ def table_numeric_summary(df: DataFrame, accuracy: int = 100_000) -> DataFrame:
 def table_row_count_sql(tables: list[str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in tables)
+
+
+TABLE_ROW_COUNT_SQL = table_row_count_sql(
+    ["title_basics", "title_episode", "title_ratings", "title_principals", "title_crew", "name_basics",
+     "title_akas", "rating_snapshots"])
+
+
+def _column_profile_sql() -> str:
+    from marquee.sources.catalogue import ALL_TABLES, SCHEMAS
+    parts = []
+    for t in ALL_TABLES:
+        for i, f in enumerate(SCHEMAS[t].fields):
+            parts.append(f"SELECT '{t}' AS table_name, {i + 1} AS position, '{f.name}' AS column_name, "
+                         f"'{f.dataType.simpleString()}' AS data_type, "
+                         f"count_if({f.name} IS NULL)::BIGINT AS null_count FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+def _describe_sql(table: str) -> str:
+    from marquee.sources.catalogue import SCHEMAS
+    parts = []
+    for f in SCHEMAS[table].fields:
+        numeric = isinstance(f.dataType, NUMERIC)
+        mean = f"avg({f.name})::DOUBLE" if numeric else "NULL::DOUBLE"
+        sd = f"stddev_samp({f.name})::DOUBLE" if numeric else "NULL::DOUBLE"
+        parts.append(f"SELECT '{f.name}' AS column_name, count({f.name})::BIGINT AS count, {mean} AS mean, "
+                     f"{sd} AS stddev, min({f.name})::VARCHAR AS min, max({f.name})::VARCHAR AS max "
+                     f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+TABLE_COLUMN_PROFILE_SQL = _column_profile_sql()
+TITLE_BASICS_DESCRIBE_SQL = _describe_sql("title_basics")

@@ -79,3 +79,7 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     """The whole content of one small text file."""
     rows = spark.read.option("wholetext", "true").text(path).collect()
     return rows[0].value if rows else ""
+
+
+# A round trip of the people table must give back the table itself.
+NAME_TABLE_ROUND_TRIP_SQL = "SELECT * FROM name_basics"

@@ -175,3 +175,20 @@ def _latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> str:
                 ids.append(i)
     return f"{root}/batch_id={max(ids)}"
 
+
+
+SNAPSHOT_STREAM_DEDUP_SQL = """
+SELECT DISTINCT tconst, average_rating, num_votes, observed_at, loaded_at FROM rating_snapshots
+"""
+
+SNAPSHOT_HOURLY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM rating_snapshots)
+SELECT to_timestamp(floor(epoch(observed_at) / 3600) * 3600) AS window_start,
+       to_timestamp(floor(epoch(observed_at) / 3600) * 3600 + 3600) AS window_end,
+       count(*)::BIGINT AS updates, count(DISTINCT tconst)::BIGINT AS titles
+FROM d GROUP BY 1, 2
+"""
+
+CREDITS_CATEGORY_RUNNING_COUNTS_SQL = """
+SELECT category, count(*)::BIGINT AS credit_rows FROM title_principals GROUP BY category
+"""
