@@ -223,7 +223,7 @@ def duplicate_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "duplicate_row_quarantine")
     tables = {n: _t(spark, root, n) for n in quality.DUPLICATE_TABLES}
     for name, df in tables.items():
-        quality.write_deduplicated(df, f"{out}/clean/{name}", f"{out}/quarantine/{name}")
+        quality.write_deduplicated(df, f"{out}/{name}")
     return quality.duplicate_counts(tables)
 
 
@@ -356,8 +356,7 @@ def vote_count_regressions(spark: SparkSession, root: str) -> DataFrame:
 
 def late_snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_folder(spark, "late_snapshot_quarantine")
-    return snapshots.split_late_rows(_t(spark, root, "rating_snapshots"), f"{run}/quarantine",
-                                     f"{run}/on_time")
+    return snapshots.split_late_rows(_t(spark, root, "rating_snapshots"), run)
 
 
 def vote_growth_forecast(spark: SparkSession, root: str) -> DataFrame:

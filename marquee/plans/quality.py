@@ -48,16 +48,14 @@ def not_null_violation(cols: list[str]) -> Column:
 
 def quarantine_not_null(tables: Mapping[str, DataFrame], out_dir: str,
                         declared: Mapping[str, list[str]] = DECLARED_NOT_NULL) -> dict[str, str]:
-    """Write rows violating a declaration to ``<out>/quarantine/<table>`` and the
-    rest to ``<out>/valid/<table>``; returns the folders written."""
+    """Split each table in one pass into ``<out>/<table>/violation=true`` (the
+    quarantine) and ``violation=false`` (valid rows, loadable unchanged)."""
     written = {}
     for name, cols in declared.items():
-        bad = not_null_violation(cols)
-        df = tables[name]
-        q, v = f"{out_dir}/quarantine/{name}", f"{out_dir}/valid/{name}"
-        df.where(bad).write.mode("overwrite").parquet(q)
-        df.where(~bad).write.mode("overwrite").parquet(v)
-        written[name] = q
+        folder = f"{out_dir}/{name}"
+        (tables[name].withColumn("violation", not_null_violation(cols))
+         .write.mode("overwrite").partitionBy("violation").parquet(folder))
+        written[name] = folder
     return written
 
 
@@ -140,14 +138,19 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
-def write_deduplicated(df: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
-    """Write one copy of every row to ``clean_dir`` and the removed copies to
-    ``quarantine_dir`` (a row seen k times is quarantined k-1 times)."""
+def write_deduplicated(df: DataFrame, out_dir: str) -> None:
+    """Write one copy of every row to ``<out>/kind=clean`` and the removed
+    copies to ``<out>/kind=quarantine`` (a row seen k times is quarantined
+    k-1 times, numbered 2..k).  Both come from one aggregation, which the
+    plan computes once and reads twice.
+    """
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    grouped.drop("_copies").write.mode("overwrite").parquet(clean_dir)
-    (grouped.where(F.col("_copies") > 1)
-     .select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("copy_number"))
-     .write.mode("overwrite").parquet(quarantine_dir))
+    clean = grouped.select(*df.columns, F.lit(None).cast("int").alias("copy_number"),
+                           F.lit("clean").alias("kind"))
+    copies = (grouped.where(F.col("_copies") > 1)
+              .select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("copy_number"),
+                      F.lit("quarantine").alias("kind")))
+    clean.unionByName(copies).write.mode("overwrite").partitionBy("kind").parquet(out_dir)
 
 
 DUPLICATE_TABLES = ["title_principals", "title_akas", "rating_snapshots"]

@@ -8,13 +8,15 @@ returns a manifest with one row per report and the rows it wrote.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import aliases, credits, crew, episodes, people, ratings, titles
-from marquee.sources.sinks import CSV_OPTIONS, write_csv_report
+from marquee.sources.sinks import write_csv_report
 
 Tables = Mapping[str, DataFrame]
 
@@ -63,20 +65,24 @@ REPORTS: list[tuple[str, Callable[[Tables], DataFrame]]] = [
 ]
 
 
+def _write_one(name: str, df: DataFrame, out_dir: str) -> tuple[str, int]:
+    """Write one report and count its rows during the same pass."""
+    seen = Observation(f"rows_{name}_{uuid.uuid4().hex}")
+    write_csv_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
+    return name, int(seen.get["rows"])
+
+
 def run_report_batch(spark: SparkSession, tables: Tables, out_dir: str,
-                     only: list[str] | None = None) -> DataFrame:
+                     only: list[str] | None = None, parallel: int = 4) -> DataFrame:
     """Compute and write every report; return the manifest (report, row_count).
 
-    The row count is taken from what was written, read back from the
-    report's folder.
+    Reports are independent Spark jobs, so up to ``parallel`` of them are
+    submitted at once and share the cluster.  Each row count is observed
+    while the report is written, without a second pass.
     """
-    manifest = []
-    for name, build in REPORTS:
-        if only is not None and name not in only:
-            continue
-        folder = f"{out_dir.rstrip('/')}/{name}"
-        write_csv_report(build(tables), folder)
-        written = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(folder)
-        manifest.append((name, written.count()))
-    return spark.createDataFrame(manifest, "report string, row_count bigint").select(
-        "report", F.col("row_count").cast("long"))
+    wanted = [(name, build) for name, build in REPORTS if only is None or name in only]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_write_one, name, build(tables), out_dir) for name, build in wanted]
+        counts = dict(f.result() for f in futures)
+    manifest = [(name, counts[name]) for name, _ in wanted]
+    return spark.createDataFrame(manifest, "report string, row_count bigint")

@@ -194,11 +194,10 @@ WHERE s.observed_at < f.frontier - INTERVAL 1 HOUR
 """
 
 
-def split_late_rows(feed: DataFrame, quarantine_dir: str, on_time_dir: str,
-                    allowance_seconds: int = 3600) -> DataFrame:
-    """Write late rows to ``quarantine_dir`` and on-time rows to ``on_time_dir``;
-    return the quarantined rows as read back."""
-    marked = mark_late_rows(feed, allowance_seconds)
-    marked.where("_late").drop("_late").write.mode("overwrite").parquet(quarantine_dir)
-    marked.where(~F.col("_late")).select(*FEED_COLUMNS).write.mode("overwrite").parquet(on_time_dir)
-    return feed.sparkSession.read.parquet(quarantine_dir)
+def split_late_rows(feed: DataFrame, out_dir: str, allowance_seconds: int = 3600) -> DataFrame:
+    """Write late rows to ``<out>/late=true`` (the quarantine) and on-time rows to
+    ``<out>/late=false`` (passed downstream) in one pass; return the late rows."""
+    marked = mark_late_rows(feed, allowance_seconds).withColumnRenamed("_late", "late")
+    marked.write.mode("overwrite").partitionBy("late").parquet(out_dir)
+    spark = feed.sparkSession
+    return spark.read.parquet(out_dir).where(F.col("late").cast("string") == "true").drop("late")
