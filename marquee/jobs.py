@@ -187,6 +187,10 @@ def region_dvd_rank(spark: SparkSession, root: str) -> DataFrame:
     return aliases.region_dvd_rank(_t(spark, root, "title_akas"))
 
 
+def alias_cross_script_matching(spark: SparkSession, root: str) -> DataFrame:
+    return aliases.alias_cross_script_matching(_t(spark, root, "title_akas"), _t(spark, root, "title_basics"))
+
+
 # profiling
 def table_preview(spark: SparkSession, root: str) -> DataFrame:
     return profiling.table_preview(_t(spark, root, "title_basics"))
@@ -406,6 +410,10 @@ def person_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return network.person_pagerank(_t(spark, root, "title_principals"))
 
 
+def title_cast_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return network.title_cast_similarity(_t(spark, root, "title_principals"))
+
+
 # models
 def rating_regression(spark: SparkSession, root: str) -> DataFrame:
     run = fresh_folder(spark, "rating_regression")

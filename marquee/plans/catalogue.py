@@ -281,7 +281,9 @@ def director_writer_pairs(crew: DataFrame) -> DataFrame:
             .select("tconst", F.explode(pairs).alias("p"))
             .select("tconst", "p.director", "p.writer")
             .where(F.col("director") != F.col("writer")))
-    return rows.groupBy("director", "writer").agg(F.count_distinct("tconst").alias("title_count"))
+    # lists are de-duplicated per row and a title has one crew row, so each
+    # (director, writer, title) occurs once and a row count is a title count
+    return rows.groupBy("director", "writer").agg(F.count(F.lit(1)).alias("title_count"))
 
 
 DIRECTOR_WRITER_PAIRS_SQL = """

@@ -63,13 +63,21 @@ def directors_in_cast(crew: DataFrame, principals: DataFrame) -> DataFrame:
 
 
 def writer_title_rank(crew: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each writer's rated titles, dense-ranked by rating (best first, NULL last)."""
+    """Each writer's rated titles, dense-ranked by rating (best first, NULL last).
+
+    A dense rank depends only on the distinct ratings a writer has, so the
+    ranking runs over distinct (writer, rating) pairs, at most one row per
+    rating value for even the most prolific writer, and is joined back.
+    """
     writers = (crew.where(F.col("writers").isNotNull())
                .select("tconst", F.explode(entries("writers")).alias("writer")))
     joined = writers.join(ratings.select("tconst", "average_rating"), "tconst")
+    levels = joined.select("writer", "average_rating").distinct()
     w = Window.partitionBy("writer").orderBy(F.col("average_rating").desc_nulls_last())
-    return joined.select("tconst", "writer", "average_rating",
-                         F.dense_rank().over(w).cast("int").alias("rank"))
+    ranks = levels.select(F.col("writer").alias("_w"), F.col("average_rating").alias("_r"),
+                          F.dense_rank().over(w).cast("int").alias("rank"))
+    return (joined.join(ranks, (joined.writer == ranks._w) & joined.average_rating.eqNullSafe(ranks._r))
+            .select("tconst", "writer", "average_rating", "rank"))
 
 
 WRITER_TITLE_RANK_SQL = """

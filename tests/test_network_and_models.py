@@ -4,6 +4,7 @@ import math
 from collections import defaultdict, deque
 
 import numpy as np
+import pytest
 
 from marquee import jobs
 from marquee.functions.text import normalize_one
@@ -233,3 +234,24 @@ def test_top_titles_per_genre_valid(spark, sf001):
     assert set(got) == set(votes)
     for g, vs in votes.items():
         assert sorted(got[g], reverse=True) == sorted(vs, reverse=True)[:10]
+
+
+@pytest.mark.parametrize("heavy_degree", [2, 4, 64])
+def test_cast_similarity_matches_all_pairs(spark, sf0001, heavy_degree):
+    by_title, _ = _people_graph(_edges(sf0001))
+    by_person = defaultdict(set)
+    for t, ps in by_title.items():
+        for p in ps:
+            by_person[p].add(t)
+    expected = {}
+    for t, ps in by_title.items():
+        others = set().union(*(by_person[p] for p in ps)) - {t}
+        scores = sorted((len(ps & by_title[u]) / len(ps | by_title[u]) for u in others), reverse=True)
+        if scores:
+            expected[t] = [round(x, 12) for x in scores[:5]]
+    pr = spark.read.parquet(f"{sf0001}/title_principals.parquet")
+    got = defaultdict(list)
+    for r in network.title_cast_similarity(pr, heavy_degree=heavy_degree).collect():
+        assert r.shared_people == len(by_title[r.tconst] & by_title[r.similar_tconst])
+        got[r.tconst].append(round(r.jaccard, 12))
+    assert {t: sorted(v, reverse=True) for t, v in got.items()} == expected
