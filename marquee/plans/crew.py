@@ -23,7 +23,7 @@ def titles_largest_crew(crew: DataFrame, k: int | None = 10) -> DataFrame:
     """Titles with the most distinct people across their director and writer lists.
 
     Per row, both lists are joined (NULLs skipped) and split; with both
-    lists NULL that leaves one empty member, as in the source.  Members are
+    lists NULL that leaves one empty member, counted as one.  Members are
     sorted so ``whole_crew`` is repeatable.
     """
     members = F.array_sort(F.array_distinct(entries(F.concat_ws(",", "directors", "writers"))))
@@ -50,7 +50,7 @@ WHERE directors IS NOT NULL AND writers = directors AND NOT contains(directors,
 def directors_in_cast(crew: DataFrame, principals: DataFrame) -> DataFrame:
     """Credits with a character whose person id occurs in the title's directors text.
 
-    The test is a substring test, as in the source, so an id that is a
+    The test is a plain substring test, so an id that is a
     prefix of a longer id matches.  Rows are numbered per title by person id.
     """
     d = crew.where(F.col("directors").isNotNull()).select("tconst", "directors")

@@ -17,7 +17,7 @@ def people_living_producers(names: DataFrame, n: int | None = 10,
                             profession: str = "producer") -> DataFrame:
     """Up to ``n`` living people whose professions text contains ``profession``.
 
-    A substring test, as in the source, so ``co_producer`` counts.
+    A plain substring test, so ``co_producer`` counts.
     """
     q = names.where(F.col("death_year").isNull() & F.col("primary_profession").contains(profession))
     return top_k(q.select(*PEOPLE_COLUMNS), [F.col("nconst")], n)
@@ -50,7 +50,7 @@ GROUP BY birth_year ORDER BY birth_year DESC LIMIT 10
 def actors_top_rated(names: DataFrame, ratings: DataFrame, k: int | None = 15) -> DataFrame:
     """Actors and actresses ranked by the rating of the one title they are known for.
 
-    As in the source, the *name* is split on commas (``Kora Len, Jr.`` gives
+    By design the *name* is split on commas (``Kora Len, Jr.`` gives
     two actors) and only a ``known_for_titles`` text equal to one rated title
     id matches, so only people known for a single title take part.
     """

@@ -35,7 +35,7 @@ def title_most_writers(basics: DataFrame, crew: DataFrame, k: int | None = 1,
                        per_title: bool = False) -> DataFrame:
     """The display title text with the most writer-list entries.
 
-    Titles sharing one text pool their counts, as in the source;
+    Titles sharing one text pool their counts by design;
     ``per_title=True`` keeps titles apart.
     """
     counts = (crew.where(F.col("writers").isNotNull())

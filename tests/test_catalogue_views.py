@@ -36,11 +36,11 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), odd, sql)

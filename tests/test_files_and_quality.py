@@ -102,7 +102,7 @@ def test_late_rule_on_made_up_rows(spark):
     assert got == {"b": 3901}
 
 
-def test_describe_matches_reference_sql(spark, sf001):
+def test_describe_matches_sql(spark, sf001):
     assert_same_rows(jobs.table_describe(spark, sf001), sf001, profiling.TITLE_BASICS_DESCRIBE_SQL)
 
 
@@ -113,7 +113,7 @@ def test_describe_numbers_in_plain_form(spark):
     assert got["s"] == (2, "a", "b", None)
 
 
-def test_column_profile_matches_reference_sql(spark, sf001):
+def test_column_profile_matches_sql(spark, sf001):
     assert_same_rows(jobs.table_column_profile(spark, sf001), sf001, profiling.TABLE_COLUMN_PROFILE_SQL)
 
 
