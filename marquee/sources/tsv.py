@@ -36,3 +36,10 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_catalogue_tsv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one catalogue table from its dump under the table's declared schema."""
     return read_tsv(spark, path, SCHEMAS[table])
+
+
+def load_catalogue_tsv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seven catalogue tables from a folder holding the dump's ``*.tsv`` files."""
+    from marquee.sources.catalogue import CATALOGUE_TABLES, TSV_FILES
+    return {t: read_catalogue_tsv(spark, f"{folder.rstrip('/')}/{TSV_FILES[t]}", t)
+            for t in CATALOGUE_TABLES}

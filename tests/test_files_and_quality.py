@@ -137,3 +137,10 @@ def test_preview_rows_come_from_the_table(spark, sf001):
     rows = jobs.table_preview(spark, sf001).collect()
     _, all_rows = duckdb_rows(sf001, "SELECT * FROM title_basics")
     assert len(rows) == 10 and set(canonical(rows)) <= set(canonical(all_rows))
+
+
+def test_command_line_query(spark, sf0001, scratch_dir):
+    from marquee.__main__ import main
+    main(["query", "title_type_counts", "--tables", sf0001, "--out", scratch_dir, "--shuffle-partitions", "4"])
+    back = spark.read.option("header", True).csv(os.path.join(scratch_dir, "title_type_counts"))
+    assert back.count() == jobs.title_type_counts(spark, sf0001).count()
