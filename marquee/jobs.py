@@ -314,6 +314,14 @@ def person_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.person_duplicate_candidates(_t(spark, root, "name_basics"))
 
 
+def series_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.series_rating_trend(_t(spark, root, "title_episode"), _t(spark, root, "title_ratings"))
+
+
+def person_career_span(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.person_career_span(_t(spark, root, "title_principals"), _t(spark, root, "title_basics"))
+
+
 def title_sample_by_type(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.title_sample_by_type(_t(spark, root, "title_basics"))
 

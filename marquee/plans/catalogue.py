@@ -7,7 +7,7 @@ pile up on a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import entries, entry_count, nonempty_entries
@@ -330,3 +330,62 @@ def title_sample_by_type(basics: DataFrame, fraction: float = 0.01, seed: int =
               .where(F.col("_u") >= fraction)
               .select("_row.*"))
     return drawn.where(F.col("_u") < fraction).drop("_u").unionByName(lowest)
+
+
+def series_rating_trend(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per series and season: rated episodes, their mean rating, and the change
+    from the series' previous season that had rated episodes.
+
+    Episodes are reduced to one row per (series, season) first; the window
+    then orders a series' seasons, a few dozen rows even for a daily show.
+    """
+    rated = (episodes.where(F.col("parent_tconst").isNotNull() & F.col("season_number").isNotNull())
+             .select("tconst", "parent_tconst", "season_number")
+             .join(ratings.where(F.col("average_rating").isNotNull())
+                   .select("tconst", "average_rating"), "tconst"))
+    seasons = rated.groupBy("parent_tconst", "season_number").agg(
+        F.count(F.lit(1)).alias("rated_episodes"),
+        mean_or_null("average_rating").alias("mean_rating"))
+    w = Window.partitionBy("parent_tconst").orderBy("season_number")
+    return seasons.select("parent_tconst", "season_number", "rated_episodes", "mean_rating",
+                          (F.col("mean_rating") - F.lag("mean_rating").over(w)).alias("change"))
+
+
+SERIES_RATING_TREND_SQL = """
+WITH s AS (
+  SELECT e.parent_tconst, e.season_number, count(*)::BIGINT AS rated_episodes,
+         sum(r.average_rating::DECIMAL(12,4))::DOUBLE / count(*) AS mean_rating
+  FROM title_episode e JOIN title_ratings r ON r.tconst = e.tconst
+  WHERE e.parent_tconst IS NOT NULL AND e.season_number IS NOT NULL AND r.average_rating IS NOT NULL
+  GROUP BY 1, 2)
+SELECT parent_tconst, season_number, rated_episodes, mean_rating,
+       mean_rating - lag(mean_rating) OVER (PARTITION BY parent_tconst ORDER BY season_number) AS change
+FROM s
+"""
+
+
+def person_career_span(principals: DataFrame, basics: DataFrame) -> DataFrame:
+    """Per credited person: first and last start year of their titles, the span,
+    the number of distinct years with a title, and distinct titles credited."""
+    titles = principals.select("nconst", "tconst").distinct()
+    dated = titles.join(basics.select("tconst", "start_year"), "tconst", "left")
+    years = (dated.where(F.col("start_year").isNotNull()).select("nconst", "start_year").distinct()
+             .groupBy("nconst").agg(F.min("start_year").alias("first_year"),
+                                    F.max("start_year").alias("last_year"),
+                                    F.count(F.lit(1)).alias("active_years")))
+    counts = dated.groupBy("nconst").agg(F.count(F.lit(1)).alias("titles"))
+    return (counts.join(years, "nconst", "left")
+            .select("nconst", "first_year", "last_year",
+                    (F.col("last_year") - F.col("first_year") + 1).alias("span_years"),
+                    F.coalesce("active_years", F.lit(0)).cast("long").alias("active_years"), "titles"))
+
+
+PERSON_CAREER_SPAN_SQL = """
+WITH d AS (SELECT DISTINCT p.nconst, p.tconst, b.start_year
+           FROM (SELECT DISTINCT nconst, tconst FROM title_principals) p
+           LEFT JOIN title_basics b ON b.tconst = p.tconst)
+SELECT nconst, min(start_year) AS first_year, max(start_year) AS last_year,
+       max(start_year) - min(start_year) + 1 AS span_years,
+       count(DISTINCT start_year)::BIGINT AS active_years, count(*)::BIGINT AS titles
+FROM d GROUP BY nconst
+"""

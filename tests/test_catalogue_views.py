@@ -20,6 +20,8 @@ EXACT = [
     (jobs.runtime_quantiles_by_type, catalogue.RUNTIME_QUANTILES_BY_TYPE_SQL),
     (jobs.director_writer_pairs, catalogue.DIRECTOR_WRITER_PAIRS_SQL),
     (jobs.collaboration_pairs, network.COLLABORATION_PAIRS_SQL),
+    (jobs.series_rating_trend, catalogue.SERIES_RATING_TREND_SQL),
+    (jobs.person_career_span, catalogue.PERSON_CAREER_SPAN_SQL),
     (jobs.table_row_count, profiling.TABLE_ROW_COUNT_SQL),
     (jobs.source_not_null_check, quality.SOURCE_NOT_NULL_CHECK_SQL),
     (jobs.reference_integrity_check, quality.REFERENCE_INTEGRITY_CHECK_SQL),
