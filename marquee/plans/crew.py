@@ -19,14 +19,17 @@ SELECT tconst, directors, writers FROM title_crew WHERE writers IS NULL
 """
 
 
-def titles_largest_crew(crew: DataFrame, k: int | None = 10) -> DataFrame:
+def titles_largest_crew(crew: DataFrame, k: int | None = 10, drop_empty: bool = False) -> DataFrame:
     """Titles with the most distinct people across their director and writer lists.
 
     Per row, both lists are joined (NULLs skipped) and split; with both
     lists NULL that leaves one empty member, counted as one.  Members are
-    sorted so ``whole_crew`` is repeatable.
+    sorted so ``whole_crew`` is repeatable.  ``drop_empty=True`` drops empty
+    members, so a title with no crew counts 0.
     """
     members = F.array_sort(F.array_distinct(entries(F.concat_ws(",", "directors", "writers"))))
+    if drop_empty:
+        members = F.filter(members, lambda x: x != F.lit(""))
     per_title = crew.select("tconst", members.alias("_m")).select(
         "tconst", F.array_join("_m", ",").alias("whole_crew"),
         F.size("_m").cast("int").alias("total_count"))
@@ -47,16 +50,19 @@ WHERE directors IS NOT NULL AND writers = directors AND NOT contains(directors,
 """
 
 
-def directors_in_cast(crew: DataFrame, principals: DataFrame) -> DataFrame:
+def directors_in_cast(crew: DataFrame, principals: DataFrame, exact: bool = False) -> DataFrame:
     """Credits with a character whose person id occurs in the title's directors text.
 
-    The test is a plain substring test, so an id that is a
-    prefix of a longer id matches.  Rows are numbered per title by person id.
+    The test is a plain substring test, so an id that is a prefix of a longer
+    id matches; ``exact=True`` requires a whole list entry instead.  Rows are
+    numbered per title by person id.
     """
     d = crew.where(F.col("directors").isNotNull()).select("tconst", "directors")
     p = (principals.where(F.col("characters").isNotNull())
          .select("tconst", "nconst", "characters", "ordering"))
-    kept = (d.join(p, "tconst").where(F.col("directors").contains(F.col("nconst"))))
+    listed = (F.array_contains(entries("directors"), F.col("nconst")) if exact
+              else F.col("directors").contains(F.col("nconst")))
+    kept = d.join(p, "tconst").where(listed)
     w = Window.partitionBy("tconst").orderBy("nconst", "ordering", "characters")
     return kept.select("tconst", F.col("nconst").alias("director"), "characters",
                        F.row_number().over(w).cast("int").alias("idx"))

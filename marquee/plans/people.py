@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.lists import entries, entry_count
+from marquee.functions.lists import entries, entry_count, has_entry
 from marquee.operators.ordering import top_k
 from marquee.plans.common import mean_or_null
 
@@ -14,12 +14,15 @@ PEOPLE_COLUMNS = ["nconst", "primary_name", "birth_year", "death_year", "primary
 
 
 def people_living_producers(names: DataFrame, n: int | None = 10,
-                            profession: str = "producer") -> DataFrame:
+                            profession: str = "producer", exact: bool = False) -> DataFrame:
     """Up to ``n`` living people whose professions text contains ``profession``.
 
-    A plain substring test, so ``co_producer`` counts.
+    A plain substring test, so ``co_producer`` counts; ``exact=True``
+    requires a whole profession entry.
     """
-    q = names.where(F.col("death_year").isNull() & F.col("primary_profession").contains(profession))
+    has = (has_entry("primary_profession", profession) if exact
+           else F.col("primary_profession").contains(profession))
+    q = names.where(F.col("death_year").isNull() & has)
     return top_k(q.select(*PEOPLE_COLUMNS), [F.col("nconst")], n)
 
 
@@ -47,21 +50,36 @@ GROUP BY birth_year ORDER BY birth_year DESC LIMIT 10
 """
 
 
-def actors_top_rated(names: DataFrame, ratings: DataFrame, k: int | None = 15) -> DataFrame:
+def actors_top_rated(names: DataFrame, ratings: DataFrame, k: int | None = 15,
+                     exact: bool = False, all_known_titles: bool = False) -> DataFrame:
     """Actors and actresses ranked by the rating of the one title they are known for.
 
-    By design the *name* is split on commas (``Kora Len, Jr.`` gives
-    two actors) and only a ``known_for_titles`` text equal to one rated title
-    id matches, so only people known for a single title take part.
+    By design the *name* is split on commas (``Kora Len, Jr.`` gives two
+    actors) and only a ``known_for_titles`` text equal to one rated title id
+    matches, so only people known for a single title take part.
+    ``exact=True`` requires a whole ``actor`` or ``actress`` profession entry
+    instead of a substring; ``all_known_titles=True`` keeps names whole and
+    averages each person's rating over all their known-for titles.
     """
     prof = F.col("primary_profession")
-    actors = (names.where(F.col("primary_name").isNotNull()
-                          & (prof.contains("actor") | prof.contains("actress")))
-              .select(F.explode(entries("primary_name")).alias("actor"), "known_for_titles"))
-    joined = actors.join(ratings.select("tconst", "average_rating"),
-                         actors.known_for_titles == ratings.tconst)
-    means = (joined.groupBy("actor", "known_for_titles")
-             .agg(mean_or_null("average_rating").alias("avg_rating")))
+    if exact:
+        is_actor = has_entry("primary_profession", "actor") | has_entry("primary_profession", "actress")
+    else:
+        is_actor = prof.contains("actor") | prof.contains("actress")
+    people = names.where(F.col("primary_name").isNotNull() & is_actor)
+    r = ratings.select("tconst", "average_rating")
+    if all_known_titles:
+        titles = people.select("nconst", F.col("primary_name").alias("actor"), "known_for_titles",
+                               F.explode(F.array_distinct(entries("known_for_titles"))).alias("tconst"))
+        means = (titles.join(r, "tconst")
+                 .groupBy("nconst", "actor", "known_for_titles")
+                 .agg(mean_or_null("average_rating").alias("avg_rating"))
+                 .drop("nconst"))
+    else:
+        actors = people.select(F.explode(entries("primary_name")).alias("actor"), "known_for_titles")
+        joined = actors.join(r, actors.known_for_titles == r.tconst)
+        means = (joined.groupBy("actor", "known_for_titles")
+                 .agg(mean_or_null("average_rating").alias("avg_rating")))
     order = [F.col("avg_rating").desc_nulls_last(), F.col("actor"), F.col("known_for_titles")]
     return top_k(means, order, k)
 

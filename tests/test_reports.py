@@ -152,3 +152,25 @@ def test_region_dvd_rank_single_group(spark):
                                "title_id string, ordering int, title string, region string, language string, "
                                "types string, attributes string, is_original_title int")
     assert [tuple(r) for r in aliases.region_dvd_rank(df).collect()] == [("US", 1, 0.0)]
+
+
+def test_opt_in_exact_and_empty_rules(spark):
+    c = spark.createDataFrame([("t1", "nm6000123457", None), ("t2", None, None)],
+                              "tconst string, directors string, writers string")
+    pr = spark.createDataFrame(
+        [("t1", 1, "nm600012345", "actor", None, '["A"]'), ("t1", 2, "nm6000123457", "self", None, '["B"]')],
+        "tconst string, ordering int, nconst string, category string, job string, characters string")
+    assert [r.director for r in crew.directors_in_cast(c, pr, exact=True).collect()] == ["nm6000123457"]
+    got = {r.tconst: r.total_count for r in crew.titles_largest_crew(c, drop_empty=True).collect()}
+    assert got == {"t1": 1, "t2": 0}
+    names = spark.createDataFrame(
+        [("nm1", "A, B", None, None, "co_producer", "tt1"), ("nm2", "C", None, None, "producer,actor", "tt1,tt2"),
+         ("nm3", "D", None, None, "actress", "tt2")],
+        "nconst string, primary_name string, birth_year int, death_year int, "
+        "primary_profession string, known_for_titles string")
+    assert [r.nconst for r in people.people_living_producers(names, exact=True).collect()] == ["nm2"]
+    assert [r.nconst for r in people.people_living_producers(names).collect()] == ["nm1", "nm2"]
+    r = spark.createDataFrame([("tt1", 6.0, 1), ("tt2", 8.0, 1)], "tconst string, average_rating double, num_votes int")
+    got = sorted((x.actor, x.avg_rating) for x in people.actors_top_rated(names, r, all_known_titles=True,
+                                                                         exact=True).collect())
+    assert got == [("C", 7.0), ("D", 8.0)]
