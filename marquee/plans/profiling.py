@@ -82,20 +82,27 @@ def table_describe(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def table_numeric_summary(df: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """count, mean, stddev, min, approximate quartiles and max of the int columns.
+def table_numeric_summary(df: DataFrame, accuracy: int = 100_000, exact: bool = False,
+                          types: tuple[type, ...] = (T.IntegerType,)) -> DataFrame:
+    """count, mean, stddev, min, quartiles and max of the columns of ``types``.
 
     Quartiles use ``percentile_approx`` with relative rank error
-    1/``accuracy``; everything else is exact.
+    1/``accuracy``; ``exact=True`` uses ``percentile_disc`` instead, which
+    keeps a count per distinct value.  Everything else is exact.  Quartiles,
+    minimum and maximum are cast to int, the type of the default columns.
     """
-    ints = [f.name for f in df.schema.fields if isinstance(f.dataType, T.IntegerType)]
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
     aggs, rows = [], []
-    for i, name in enumerate(ints):
+    for i, name in enumerate(cols):
         c = F.col(name)
+        if exact:
+            quartiles = F.array(*[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{name}`)")
+                                  for q in (0.25, 0.5, 0.75)])
+        else:
+            quartiles = F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
         aggs += [F.count(c).alias(f"_c{i}"), F.avg(c).alias(f"_m{i}"),
                  F.stddev_samp(c).alias(f"_s{i}"), F.min(c).alias(f"_lo{i}"),
-                 F.max(c).alias(f"_hi{i}"),
-                 F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}")]
+                 F.max(c).alias(f"_hi{i}"), quartiles.alias(f"_q{i}")]
         rows.append(F.struct(
             F.lit(name).alias("column_name"), F.col(f"_c{i}").cast("long").alias("count"),
             F.col(f"_m{i}").cast("double").alias("mean"), F.col(f"_s{i}").cast("double").alias("stddev"),
@@ -141,3 +148,21 @@ def _describe_sql(table: str) -> str:
 
 TABLE_COLUMN_PROFILE_SQL = _column_profile_sql()
 TITLE_BASICS_DESCRIBE_SQL = _describe_sql("title_basics")
+
+
+def _numeric_summary_sql(table: str) -> str:
+    from marquee.sources.catalogue import SCHEMAS
+    parts = []
+    for f in SCHEMAS[table].fields:
+        if isinstance(f.dataType, T.IntegerType):
+            c = f.name
+            parts.append(
+                f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({c})::DOUBLE AS mean, "
+                f"stddev_samp({c})::DOUBLE AS stddev, min({c})::INT AS min, "
+                f"quantile_disc({c}, 0.25)::INT AS p25, quantile_disc({c}, 0.5)::INT AS p50, "
+                f"quantile_disc({c}, 0.75)::INT AS p75, max({c})::INT AS max FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+# The exact form of the integer-column summary (quartiles by percentile_disc).
+TITLE_BASICS_EXACT_NUMERIC_SUMMARY_SQL = _numeric_summary_sql("title_basics")

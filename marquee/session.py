@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes (a side is broadcast only when its
 # measured size is under the threshold, otherwise the join stays a shuffle
-# join with skew splitting), timestamps are handled in UTC, and Arrow moves
-# batches to the few vectorized Python helpers.
+# join with skew splitting) and coalesces shuffle output toward 128 MB
+# partitions, scans split files at 128 MB so a task's input fits in memory,
+# timestamps are handled in UTC, and Arrow moves batches to the few
+# vectorized Python helpers.  On a cluster, set spark.sql.shuffle.partitions
+# to a few times the total cores; adaptive execution merges the excess.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -144,3 +144,9 @@ def test_command_line_query(spark, sf0001, scratch_dir):
     main(["query", "title_type_counts", "--tables", sf0001, "--out", scratch_dir, "--shuffle-partitions", "4"])
     back = spark.read.option("header", True).csv(os.path.join(scratch_dir, "title_type_counts"))
     assert back.count() == jobs.title_type_counts(spark, sf0001).count()
+
+
+def test_exact_numeric_summary_matches_sql(spark, sf001):
+    df = load_table(spark, sf001, "title_basics")
+    assert_same_rows(profiling.table_numeric_summary(df, exact=True), sf001,
+                     profiling.TITLE_BASICS_EXACT_NUMERIC_SUMMARY_SQL)
