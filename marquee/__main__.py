@@ -36,8 +36,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
 
-    builder_master = args.master or "local[*]"
-    spark = build_session(builder_master, args.shuffle_partitions)
+    spark = build_session(args.master, args.shuffle_partitions)
     if args.command == "report-batch":
         if args.format == "tsv":
             tables = load_catalogue_tsv(spark, args.tables)

@@ -226,9 +226,14 @@ def reference_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "duplicate_row_quarantine")
     tables = {n: _t(spark, root, n) for n in quality.DUPLICATE_TABLES}
+    parts = []
     for name, df in tables.items():
         quality.write_deduplicated(df, f"{out}/{name}")
-    return quality.duplicate_counts(tables)
+        parts.append(quality.written_duplicate_counts(spark, f"{out}/{name}", name))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 # writing reports
@@ -322,6 +327,10 @@ def person_career_span(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.person_career_span(_t(spark, root, "title_principals"), _t(spark, root, "title_basics"))
 
 
+def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.genre_pair_counts(_t(spark, root, "title_basics"))
+
+
 def title_sample_by_type(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.title_sample_by_type(_t(spark, root, "title_basics"))
 

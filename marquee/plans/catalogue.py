@@ -389,3 +389,30 @@ SELECT nconst, min(start_year) AS first_year, max(start_year) AS last_year,
        count(DISTINCT start_year)::BIGINT AS active_years, count(*)::BIGINT AS titles
 FROM d GROUP BY nconst
 """
+
+
+def genre_pair_counts(basics: DataFrame) -> DataFrame:
+    """How many titles list each pair of genres together, per start decade.
+
+    Pairs are formed within one title's genre list (a handful of entries),
+    with the genres in text order; titles without a start year form a NULL
+    decade.
+    """
+    genres = F.array_sort(F.array_distinct(entries("genres")))
+    pairs = F.flatten(F.transform(genres, lambda a: F.transform(
+        F.filter(genres, lambda b: b > a), lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))))
+    decade = (F.col("start_year") - (F.col("start_year") % 10)).cast("int").alias("decade")
+    return (basics.where(F.col("genres").isNotNull())
+            .select(decade, F.explode(pairs).alias("p"))
+            .groupBy("decade", "p.genre_a", "p.genre_b")
+            .agg(F.count(F.lit(1)).alias("titles")))
+
+
+GENRE_PAIR_COUNTS_SQL = """
+WITH g AS (SELECT DISTINCT b.tconst, (b.start_year - b.start_year % 10)::INT AS decade, u.genre
+           FROM title_basics b, unnest(string_split(b.genres, ',')) AS u(genre)
+           WHERE b.genres IS NOT NULL)
+SELECT x.decade, x.genre AS genre_a, y.genre AS genre_b, count(*)::BIGINT AS titles
+FROM g x JOIN g y ON x.tconst = y.tconst AND x.genre < y.genre
+GROUP BY 1, 2, 3
+"""

@@ -153,6 +153,16 @@ def write_deduplicated(df: DataFrame, out_dir: str) -> None:
     clean.unionByName(copies).write.mode("overwrite").partitionBy("kind").parquet(out_dir)
 
 
+def written_duplicate_counts(spark, out_dir: str, name: str) -> DataFrame:
+    """Counts for one table from what ``write_deduplicated`` wrote (Parquet
+    footers answer the counts, so the table is not grouped a second time)."""
+    written = spark.read.parquet(out_dir)
+    return (written.agg(F.count(F.lit(1)).alias("input_rows"),
+                        F.count_if(F.col("kind") == "clean").alias("output_rows"))
+            .select(F.lit(name).alias("table_name"), "input_rows", "output_rows",
+                    (F.col("input_rows") - F.col("output_rows")).alias("removed_rows")))
+
+
 DUPLICATE_TABLES = ["title_principals", "title_akas", "rating_snapshots"]
 
 DUPLICATE_ROW_QUARANTINE_SQL = " UNION ALL ".join(

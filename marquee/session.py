@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes (a side is broadcast only when its
 # measured size is under the threshold, otherwise the join stays a shuffle
-# join with skew splitting) and coalesces shuffle output toward 128 MB
-# partitions, scans split files at 128 MB so a task's input fits in memory,
+# join with skew splitting) and coalesces small shuffle partitions, scans
+# split files at 128 MB so a task's input fits in memory,
 # timestamps are handled in UTC, and Arrow moves batches to the few
 # vectorized Python helpers.  On a cluster, set spark.sql.shuffle.partitions
 # to a few times the total cores; adaptive execution merges the excess.
@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -28,10 +27,15 @@ RECOMMENDED_CONF = {
 OUTPUT_ROOT_KEY = "marquee.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "marquee", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended settings.
+
+    ``master=None`` leaves the master to ``spark-submit`` (or Spark's default).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -22,6 +22,7 @@ EXACT = [
     (jobs.collaboration_pairs, network.COLLABORATION_PAIRS_SQL),
     (jobs.series_rating_trend, catalogue.SERIES_RATING_TREND_SQL),
     (jobs.person_career_span, catalogue.PERSON_CAREER_SPAN_SQL),
+    (jobs.genre_pair_counts, catalogue.GENRE_PAIR_COUNTS_SQL),
     (jobs.table_row_count, profiling.TABLE_ROW_COUNT_SQL),
     (jobs.source_not_null_check, quality.SOURCE_NOT_NULL_CHECK_SQL),
     (jobs.reference_integrity_check, quality.REFERENCE_INTEGRITY_CHECK_SQL),

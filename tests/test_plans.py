@@ -32,7 +32,7 @@ LAZY_JOBS = [
     "cast_size_distribution", "known_for_credit_mismatch", "region_language_counts",
     "title_type_decade_rollup", "runtime_quantiles_by_type", "top_titles_per_genre", "director_writer_pairs",
     "duplicate_title_text_groups", "person_duplicate_candidates", "title_sample_by_type",
-    "series_rating_trend", "person_career_span", "approx_people_per_category", "approx_titles_per_region",
+    "series_rating_trend", "person_career_span", "genre_pair_counts", "approx_people_per_category", "approx_titles_per_region",
     "approx_rating_quantiles_by_type", "approx_top_credited_people", "trending_titles_daily",
     "vote_count_regressions", "vote_growth_forecast", "collaboration_pairs",
 ]
