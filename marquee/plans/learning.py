@@ -127,14 +127,14 @@ def person_features(names: DataFrame, principals: DataFrame, basics: DataFrame)
 
 
 def person_profession_clusters(names: DataFrame, principals: DataFrame, basics: DataFrame,
-                               k: int = 8, seed: int = 11) -> DataFrame:
+                               k: int = 8, seed: int = 11, max_iter: int = 10) -> DataFrame:
     """Group credited people by professions, credit categories and title types (k-means)."""
     feats = person_features(names, principals, basics)
     share_cols = [c for c in feats.columns if c.startswith(("cat_", "type_"))]
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="professions", outputCol="prof_vec", binary=True),
         VectorAssembler(inputCols=["prof_vec", *share_cols], outputCol="features"),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
+        KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
     ])
     model = pipeline.fit(feats)
     return model.transform(feats).select("nconst", F.col("cluster").cast("int").alias("cluster"))
