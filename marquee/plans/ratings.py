@@ -132,3 +132,7 @@ FROM title_crew c JOIN title_ratings r USING (tconst)
 WHERE list_contains(string_split(c.directors, ','), '{director_id}')
 """
 
+
+
+# Mean rating of the default director's titles.
+DIRECTOR_MEAN_RATING_SQL = director_mean_rating_sql("nm0005690")

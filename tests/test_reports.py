@@ -13,7 +13,7 @@ EXACT = [
     (jobs.ratings_votes_by_band, ratings.RATINGS_VOTES_BY_BAND_SQL),
     (jobs.ratings_running_totals, ratings.RATINGS_RUNNING_TOTALS_SQL),
     (jobs.ratings_forward_max, ratings.RATINGS_FORWARD_MAX_SQL),
-    (jobs.director_mean_rating, ratings.director_mean_rating_sql("nm0005690")),
+    (jobs.director_mean_rating, ratings.DIRECTOR_MEAN_RATING_SQL),
     (jobs.credits_per_title, credits.CREDITS_PER_TITLE_SQL),
     (jobs.people_multi_category, credits.PEOPLE_MULTI_CATEGORY_SQL),
     (jobs.people_first_titles, credits.PEOPLE_FIRST_TITLES_SQL),
