@@ -150,3 +150,9 @@ def test_exact_numeric_summary_matches_sql(spark, sf001):
     df = load_table(spark, sf001, "title_basics")
     assert_same_rows(profiling.table_numeric_summary(df, exact=True), sf001,
                      profiling.TITLE_BASICS_EXACT_NUMERIC_SUMMARY_SQL)
+
+
+def test_duplicate_counts_without_writing(spark, data_root):
+    odd = f"{data_root}/odd"
+    tables = {n: load_table(spark, odd, n) for n in quality.DUPLICATE_TABLES}
+    assert_same_rows(quality.duplicate_counts(tables), odd, quality.DUPLICATE_ROW_QUARANTINE_SQL)
