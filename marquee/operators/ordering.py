@@ -27,6 +27,16 @@ from pyspark.sql import functions as F
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a global aggregate (exactly one row) to every row.
+
+    ``one_row`` must come from an ungrouped ``agg``, so it has one row by
+    construction; it is broadcast and the join adds columns without
+    multiplying rows.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows in ``order``; every row when ``k`` is None.
 
@@ -71,7 +81,7 @@ def cumulative_by_key(per_key: DataFrame, key: str, sums: Sequence[str],
     else:
         bucket_expr = F.size(F.filter("_bounds", lambda b: b < F.col(key)))
     # one-row table of bounds: its size is fixed by ``buckets``
-    bucketed = (keyed.crossJoin(F.broadcast(bounds))
+    bucketed = (with_scalars(keyed, bounds)
                      .withColumn("_bucket", bucket_expr)
                      .drop("_bounds"))
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(m).alias(f"_bt_{m}") for m in sums])
@@ -172,7 +182,7 @@ def running_max_before(per_key: DataFrame, key: str, value: str, out_col: str,
     probs = [i / buckets for i in range(1, buckets)]
     bounds = keyed.agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
     # one-row table of bounds: its size is fixed by ``buckets``
-    bucketed = (keyed.crossJoin(F.broadcast(bounds))
+    bucketed = (with_scalars(keyed, bounds)
                 .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key))))
                 .drop("_bounds"))
     tops = bucketed.groupBy("_bucket").agg(F.max(value).alias("_top"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import entries
+from marquee.operators.ordering import with_scalars
 from marquee.plans.snapshots import distinct_vote_rows
 
 
@@ -85,7 +86,7 @@ def vote_growth_forecast(feed: DataFrame, horizon_days: int = 30) -> DataFrame:
     # one-row table with the earliest observation time
     t = ((F.unix_seconds("observed_at") - F.col("_t0")) / 86400.0)
     v = F.col("num_votes").cast("double")
-    stats = (rows.crossJoin(F.broadcast(origin)).select("tconst", "observed_at", "loaded_at", "num_votes",
+    stats = (with_scalars(rows, origin).select("tconst", "observed_at", "loaded_at", "num_votes",
                                                         t.alias("t"), v.alias("v"))
              .groupBy("tconst")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("v").alias("sv"),

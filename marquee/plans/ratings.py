@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import has_entry
-from marquee.operators.ordering import cumulative_by_key, forward_window_max, with_global_position
+from marquee.operators.ordering import (cumulative_by_key, forward_window_max, with_global_position,
+                                        with_scalars)
 from marquee.plans.common import mean_or_null
 
 
@@ -65,7 +66,7 @@ def ratings_running_totals(ratings: DataFrame, buckets: int = 64) -> DataFrame:
                             F.sum("rated").alias("t_rated"))
     # one-row table of grand totals, for the NULL-rated rows whose frame is everything
     is_null = F.col("average_rating").isNull()
-    frame = (running.crossJoin(F.broadcast(totals))
+    frame = (with_scalars(running, totals)
              .select(F.col("average_rating").alias("_r"),
                      F.coalesce(F.when(is_null, F.col("t_votes")).otherwise(F.col("cum_votes")),
                                 F.lit(0)).cast("long").alias("running_total_votes"),

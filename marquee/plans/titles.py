@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import entry_count
-from marquee.operators.ordering import attach_group_aggregates, top_k
+from marquee.operators.ordering import attach_group_aggregates, top_k, with_scalars
 
 
 def titles_non_adult_count(basics: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def titles_with_max_runtime(basics: DataFrame, limit: int | None = 50) -> DataFr
     top = basics.agg(F.max("runtime_minutes").alias("runtime_minutes_max"))
     rows = (basics.where(F.col("runtime_minutes").isNotNull())
             .select("tconst", "title_type", "primary_title", "original_title", "runtime_minutes"))
-    return top_k(rows.crossJoin(F.broadcast(top)), [F.col("tconst")], limit)
+    return top_k(with_scalars(rows, top), [F.col("tconst")], limit)
 
 
 def title_type_year_bounds(basics: DataFrame) -> DataFrame:
