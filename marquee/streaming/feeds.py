@@ -82,6 +82,9 @@ def stream_hourly_counts(spark: SparkSession, feed: DataFrame, out_dir: str, che
          .agg(F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}"))
     _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint)
+    if not _is_dir(spark, deltas):
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, updates bigint, "
+                                         "titles bigint")
     return hourly_view(spark.read.parquet(deltas))
 
 
@@ -102,6 +105,9 @@ def stream_vote_gains(spark: SparkSession, feed: DataFrame, out_dir: str, checkp
         daily_partials(batch.where(F.col("num_votes").isNotNull())) \
             .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
     _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint)
+    if not _is_dir(spark, deltas):
+        return spark.createDataFrame([], "tconst string, day date, first_votes int, last_votes int, "
+                                         "vote_gain bigint, observations bigint")
     return finish_daily(combine_daily_partials(spark.read.parquet(deltas).drop("batch_id")))
 
 
@@ -112,8 +118,9 @@ def stream_category_counts(spark: SparkSession, credits: DataFrame, out_dir: str
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     counts = credits.groupBy("category").agg(F.count(F.lit(1)).alias("credit_rows"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    latest = _latest_batch(spark, out_dir)
-    return spark.read.parquet(latest)
+    if not _is_dir(spark, out_dir):
+        return spark.createDataFrame([], "category string, credit_rows bigint")
+    return spark.read.parquet(_latest_batch(spark, out_dir))
 
 
 def _latest_batch(spark: SparkSession, root: str) -> str:

@@ -112,3 +112,17 @@ def test_category_counts_survive_restart(spark, sf0001, scratch_dir):
     os.rename(os.path.join(held, "x.parquet"), paths[2])
     result = feeds.stream_category_counts(spark, _stream(spark, landing, "title_principals"), out, ck)
     assert_same_rows(result, sf0001, feeds.CREDITS_CATEGORY_RUNNING_COUNTS_SQL)
+
+
+def test_empty_feed_gives_empty_results(spark, sf0001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    folder = os.path.join(landing, "rating_snapshots.parquet")
+    os.makedirs(folder)
+    load = spark.read.parquet(f"{sf0001}/rating_snapshots.parquet").limit(0)
+    load.write.mode("overwrite").parquet(folder)
+    hours = feeds.stream_hourly_counts(spark, _stream(spark, landing), os.path.join(scratch_dir, "h"),
+                                       os.path.join(scratch_dir, "hck"))
+    gains = feeds.stream_vote_gains(spark, _stream(spark, landing), os.path.join(scratch_dir, "g"),
+                                    os.path.join(scratch_dir, "gck"))
+    assert hours.count() == 0 and gains.count() == 0
+    assert hours.columns == ["window_start", "window_end", "updates", "titles"]
