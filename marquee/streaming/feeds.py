@@ -50,30 +50,44 @@ def deduplicated(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WI
     return feed.withWatermark("loaded_at", redelivery_window).dropDuplicates(FEED_COLUMNS)
 
 
-def _run(writer, checkpoint: str, once: bool = True):
+def _run(writer, checkpoint: str, trigger_every: str | None = None):
+    """Start a stream.  Without ``trigger_every`` it processes what has
+    arrived and stops (a catch-up run); with it, it keeps running, one
+    micro-batch per interval, and the running query is returned."""
     q = writer.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if once else q
-    query = q.start()
-    if once:
+    if trigger_every is None:
+        query = q.trigger(availableNow=True).start()
         query.awaitTermination()
+    else:
+        query = q.trigger(processingTime=trigger_every).start()
     return query
 
 
 def stream_dedup(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                 redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Append each distinct feed row once to the clean table at ``out_dir``."""
-    _run(deduplicated(feed, redelivery_window).writeStream.format("parquet")
-         .option("path", out_dir).outputMode("append"), checkpoint)
+                 redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, trigger_every: str | None = None):
+    """Append each distinct feed row once to the clean table at ``out_dir``.
+
+    Returns the clean table after a catch-up run, or the running query when
+    ``trigger_every`` is given (read the table with ``read_clean_feed``).
+    """
+    query = _run(deduplicated(feed, redelivery_window).writeStream.format("parquet")
+                 .option("path", out_dir).outputMode("append"), checkpoint, trigger_every)
+    return query if trigger_every else read_clean_feed(spark, out_dir)
+
+
+def read_clean_feed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The de-duplicated feed written so far (committed files only)."""
     return spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(out_dir)
 
 
 def stream_hourly_counts(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                         redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+                         redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, trigger_every: str | None = None):
     """Distinct observations and titles per hour of observation time.
 
     Each micro-batch adds its (hour, title) row counts as its own delta, so a
     late row updates its own hour however late it comes; the hourly view
-    combines the deltas.
+    (``read_hourly_counts``) combines the deltas.  Returns that view after a
+    catch-up run, or the running query when ``trigger_every`` is given.
     """
     deltas = f"{out_dir}/deltas"
 
@@ -81,7 +95,14 @@ def stream_hourly_counts(spark: SparkSession, feed: DataFrame, out_dir: str, che
         (batch.groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "tconst")
          .agg(F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}"))
-    _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint)
+    query = _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint,
+                 trigger_every)
+    return query if trigger_every else read_hourly_counts(spark, out_dir)
+
+
+def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current hourly counts from the deltas written so far."""
+    deltas = f"{out_dir}/deltas"
     if not _is_dir(spark, deltas):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, updates bigint, "
                                          "titles bigint")
@@ -97,14 +118,25 @@ def hourly_view(deltas: DataFrame) -> DataFrame:
 
 
 def stream_vote_gains(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                      redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Daily vote gains kept up to date from the feed; each batch adds mergeable partials."""
+                      redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, trigger_every: str | None = None):
+    """Daily vote gains kept up to date from the feed; each batch adds mergeable partials.
+
+    Returns the gains after a catch-up run, or the running query when
+    ``trigger_every`` is given (read the gains with ``read_vote_gains``).
+    """
     deltas = f"{out_dir}/deltas"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         daily_partials(batch.where(F.col("num_votes").isNotNull())) \
             .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
-    _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint)
+    query = _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint,
+                 trigger_every)
+    return query if trigger_every else read_vote_gains(spark, out_dir)
+
+
+def read_vote_gains(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current daily vote gains from the partials written so far."""
+    deltas = f"{out_dir}/deltas"
     if not _is_dir(spark, deltas):
         return spark.createDataFrame([], "tconst string, day date, first_votes int, last_votes int, "
                                          "vote_gain bigint, observations bigint")
@@ -112,12 +144,21 @@ def stream_vote_gains(spark: SparkSession, feed: DataFrame, out_dir: str, checkp
 
 
 def stream_category_counts(spark: SparkSession, credits: DataFrame, out_dir: str,
-                           checkpoint: str) -> DataFrame:
-    """Running credit rows per category; totals live in the streaming state."""
+                           checkpoint: str, trigger_every: str | None = None):
+    """Running credit rows per category; totals live in the streaming state.
+
+    Returns the totals after a catch-up run, or the running query when
+    ``trigger_every`` is given (read them with ``read_category_counts``).
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     counts = credits.groupBy("category").agg(F.count(F.lit(1)).alias("credit_rows"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    query = _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger_every)
+    return query if trigger_every else read_category_counts(spark, out_dir)
+
+
+def read_category_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals of the newest completed micro-batch."""
     if not _is_dir(spark, out_dir):
         return spark.createDataFrame([], "category string, credit_rows bigint")
     return spark.read.parquet(_latest_batch(spark, out_dir))
@@ -136,14 +177,16 @@ def _latest_batch(spark: SparkSession, root: str) -> str:
 
 
 def stream_ratings_upsert(spark: SparkSession, base: DataFrame, feed: DataFrame, table_dir: str,
-                          checkpoint: str) -> DataFrame:
+                          checkpoint: str, trigger_every: str | None = None):
     """Keep the current ratings table up to date by upserting each micro-batch.
 
     Versions of the table are written to ``table_dir/batch_id=<id>``; version
     ``-1`` is the base table.  A micro-batch reads the newest complete
     version before it, lets each title's latest observation win (a late row
     with an older observation never replaces a newer one), and writes the
-    next version.  A replayed batch rewrites its own version.
+    next version.  A replayed batch rewrites its own version.  Returns the
+    current table after a catch-up run, or the running query when
+    ``trigger_every`` is given (read the table with ``read_current_ratings``).
     """
     if not _is_dir(spark, f"{table_dir}/batch_id=-1"):
         (base.select("tconst", "average_rating", "num_votes",
@@ -165,7 +208,12 @@ def stream_ratings_upsert(spark: SparkSession, base: DataFrame, feed: DataFrame,
                   .select("tconst", "_w.*"))
         merged.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    _run(feed.writeStream.foreachBatch(upsert), checkpoint)
+    query = _run(feed.writeStream.foreachBatch(upsert), checkpoint, trigger_every)
+    return query if trigger_every else read_current_ratings(spark, table_dir)
+
+
+def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of the ratings table."""
     return spark.read.parquet(_latest_batch(spark, table_dir)).select(*MERGED_COLUMNS)
 
 

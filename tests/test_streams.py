@@ -126,3 +126,18 @@ def test_empty_feed_gives_empty_results(spark, sf0001, scratch_dir):
                                     os.path.join(scratch_dir, "gck"))
     assert hours.count() == 0 and gains.count() == 0
     assert hours.columns == ["window_start", "window_end", "updates", "titles"]
+
+
+def test_running_stream_keeps_the_view_current(spark, sf0001, scratch_dir, staged_feed):
+    landing, arrive_rest = staged_feed
+    out, ck = os.path.join(scratch_dir, "gains"), os.path.join(scratch_dir, "ck")
+    query = feeds.stream_vote_gains(spark, _stream(spark, landing), out, ck, trigger_every="1 second")
+    try:
+        query.processAllAvailable()
+        partial = feeds.read_vote_gains(spark, out).count()
+        arrive_rest()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < partial
+    assert_same_rows(feeds.read_vote_gains(spark, out), sf0001, snapshots.VOTE_GAINS_DAILY_SQL)
