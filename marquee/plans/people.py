@@ -113,16 +113,18 @@ def title_oldest_rank(names: DataFrame, limit: int | None = 10) -> DataFrame:
                         & F.col("known_for_titles").isNotNull())
             .select(F.explode(entries("known_for_titles")).alias("title"),
                     "primary_name", "birth_year"))
-    pairs = rows.select("title", "birth_year").distinct()
     if limit is None:
+        pairs = rows.select("title", "birth_year").distinct()
         w = Window.partitionBy("title").orderBy("birth_year")
         ranks = pairs.withColumn("rank", F.dense_rank().over(w).cast("int"))
         return rows.join(ranks, ["title", "birth_year"]).select(
             "title", "primary_name", "birth_year", "rank")
     chosen = top_k(rows, [F.col("title"), F.col("birth_year"), F.col("primary_name")], limit)
     c = chosen.select(F.col("title").alias("c_title"), F.col("birth_year").alias("c_year")).distinct()
-    # ``c`` holds at most ``limit`` rows
-    older = (pairs.join(F.broadcast(c), (pairs.title == c.c_title) & (pairs.birth_year < c.c_year))
+    # ``c`` holds at most ``limit`` rows; only the chosen titles' birth years are de-duplicated
+    years = (rows.join(F.broadcast(c.select(F.col("c_title").alias("title")).distinct()), "title", "left_semi")
+             .select("title", "birth_year").distinct())
+    older = (years.join(F.broadcast(c), (years.title == c.c_title) & (years.birth_year < c.c_year))
              .groupBy("c_title", "c_year").agg(F.count(F.lit(1)).alias("_older")))
     out = chosen.join(older, (chosen.title == older.c_title) & (chosen.birth_year == older.c_year), "left")
     return (out.select("title", "primary_name", "birth_year",
