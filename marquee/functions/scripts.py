@@ -44,7 +44,10 @@ def match_key_one(text: str | None) -> str | None:
     """Lower case, Cyrillic and Greek spelled in Latin, accents and punctuation dropped."""
     if text is None:
         return None
-    decomposed = unicodedata.normalize("NFKD", text.lower())
+    # spell letters whose marks matter (й, ї) first, then drop remaining marks and spell the
+    # letters they were on (accented Greek vowels)
+    spelled = unicodedata.normalize("NFC", text.lower()).translate(_TABLE)
+    decomposed = unicodedata.normalize("NFKD", spelled)
     bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
     spelled = unicodedata.normalize("NFC", bare).translate(_TABLE)
     return _NON_WORD.sub(" ", spelled).strip()

@@ -174,3 +174,24 @@ def test_opt_in_exact_and_empty_rules(spark):
     got = sorted((x.actor, x.avg_rating) for x in people.actors_top_rated(names, r, all_known_titles=True,
                                                                          exact=True).collect())
     assert got == [("C", 7.0), ("D", 8.0)]
+
+
+def test_cross_script_matching_on_made_up_titles(spark):
+    # made-up localized titles for the test
+    akas = spark.createDataFrame(
+        [("t1", 1, "Copper Age", None, None, None, None, 1), ("t1", 2, "Медный век", "RU", None, None, None, 0),
+         ("t1", 3, "Mednyy Vek", "US", None, None, None, 0), ("t2", 1, "Καλημέρα", "GR", None, None, None, 0),
+         ("t3", 1, "こんにちは", "JP", None, None, None, 0)],
+        "title_id string, ordering int, title string, region string, language string, types string, "
+        "attributes string, is_original_title int")
+    basics = spark.createDataFrame(
+        [("t1", "movie", "Copper Age", "Copper Age", 0, 2000, None, 90, None),
+         ("t2", "movie", "Kalimera", "Kalimera", 0, 2000, None, 90, None),
+         ("t3", "movie", "Hello", "Hello", 0, 2000, None, 90, None)],
+        "tconst string, title_type string, primary_title string, original_title string, is_adult int, "
+        "start_year int, end_year int, runtime_minutes int, genres string")
+    got = {r.title_id: (r.script, r.match_key, r.match_source, r.matched)
+           for r in aliases.alias_cross_script_matching(akas, basics).collect()}
+    assert got["t1"] == ("cyrillic", "mednyy vek", "aka:3", True)
+    assert got["t2"] == ("greek", "kalimera", "primary_title", True)
+    assert got["t3"][0] == "japanese" and got["t3"][3] is False
