@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_bpe, exact_search, languages, mixture, private_data, token_count,
+from marquee.llm import (byte_bpe, exact_search, languages, mixture, private_data, repeats, token_count,
                          vector_graph)
 from marquee.sources.catalogue import table_path
 
@@ -91,3 +91,9 @@ def by_kind(a: Column, b: Column) -> Column:
     kinds = F.array(*map(F.lit, private_data.KINDS))
     first, second = (F.struct(F.array_position(kinds, x["kind"]), x["start"], x["end"]) for x in (a, b))
     return F.when(first < second, -1).when(first > second, 1).otherwise(0)
+
+
+def document_repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the sequences of 35 words that also start elsewhere."""
+    kept = repeats.remove_repeats(documents_table(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
