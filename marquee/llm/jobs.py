@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_bpe, exact_search, languages, mixture, private_data, repeats, token_count,
-                         vector_graph)
+from marquee.llm import (byte_bpe, exact_search, languages, mixture, near_copies, private_data, repeats,
+                         token_count, vector_graph)
 from marquee.sources.catalogue import table_path
 
 TOKEN_LIMIT = 512
@@ -97,3 +97,8 @@ def document_repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the sequences of 35 words that also start elsewhere."""
     kept = repeats.remove_repeats(documents_table(spark, root))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents whose three-word shingles are 85 percent alike."""
+    return near_copies.near_copies(documents_table(spark, root), shingle=3, percent=85)
