@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marquee.llm.pieces import ID_BITS, SPLIT, before_stops, independent_chunks, merge_by_heap
 
 # Encodings remembered per Python worker, about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 # Longer pieces take as many rounds as they have merges, so a heap merges them one by one.
 WIDEST = 256
 NO_PAIR = np.int32(2**31 - 1)
@@ -95,7 +95,7 @@ class Encoder:
             else:
                 widths.setdefault(-(-len(piece) // 4) * 4, []).append(i)
         for width, rows in widths.items():
-            step = max(1, 2_000_000 // width)
+            step = max(1, 500_000 // width)
             for k in range(0, len(rows), step):
                 part = np.array(rows[k:k + step])
                 for i, ids in zip(part, self.merge([pieces[i] for i in part], width), strict=True):
@@ -151,7 +151,7 @@ def encoder(vocabulary: bytes) -> Encoder:
     return Encoder(vocabulary)
 
 
-def slices(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+def slices(texts: pa.Array, characters: int = 500_000) -> Iterator[list[str]]:
     """The texts in order, nulls as empty, in lists of about so many characters."""
     part, size = [], 0
     for text in texts:
@@ -173,8 +173,8 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(vocabulary.value)
-        for texts in batches:
-            encoded = [x for part in slices(texts) for x in own.encode(part)]
+        # The results of a batch may come in parts, which bounds what is held at a time.
+        for encoded in (own.encode(part) for texts in batches for part in slices(texts)):
             ends = np.cumsum([0, *map(len, encoded)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
@@ -186,7 +186,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = encoder(vocabulary.value).tokens
-        for lists in batches:
+        for lists in (batch[i:i + 200] for batch in batches for i in range(0, len(batch), 200)):
             yield pa.array((b"".join(map(tokens.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b""
                             for x in lists), pa.binary())
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import bound_batches
+
 DIMENSIONS = 512
 # Characters whose n-grams are held at a time; longer texts are added up in parts.
 PART = 400_000
@@ -93,6 +95,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     Rows whose text or language is null teach nothing.  The result has one
     vector for each language, so it is small and travels with the predictions.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = min(1.0, sample_rows / max(1, labelled.count()))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import bound_batches
 from marquee.llm.words import WORD_BASE, run_hashes, word_hashes
 from marquee.operators.components import connected_components
 from marquee.session import ensure_checkpoint_dir
@@ -197,6 +198,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     the threshold is missed by all trees with a chance of about 1 in 10^7.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    bound_batches(documents.sparkSession)
     rows = (documents.select(F.col(key).alias("key"), sketches(F.col(text), shingle).alias("set"))
             .select("key", "set.*").checkpoint())
     same = ["n", "print_a", "print_b"]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import bound_batches
 from marquee.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -168,6 +169,7 @@ def find_private_data(documents: DataFrame, key: str = "doc_id", text: str = "te
     result.  Repeated rows and rows with a null key keep their own results.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    bound_batches(documents.sparkSession)
     # Texts are read once; only spans and contexts go on.
     found = (documents.select(F.col(key).alias("key"), scanned(F.col(text)).alias("found"))
              .select(F.monotonically_increasing_id().alias("row"), "key", "found.spans", "found.seen").checkpoint())

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import bound_batches
 from marquee.llm.words import Words, windows, word_hashes
 
 ASKED = "chunk int, bucket int, asked binary, bytes_each int"
@@ -134,6 +135,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Sequences count as equal if 64-bit hashes of theirs do, which among 10^12
     candidates is wrong for about one in 10^7.
     """
+    bound_batches(documents.sparkSession)
     block = (width + 1) // 2  # any sequence of 2 * block - 1 words holds a whole block
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -16,10 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import bound_batches
 from marquee.llm.pieces import ID_BITS, SPLIT, before_stops, independent_chunks, merge_by_heap
 
 # Counts remembered per Python worker, about 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -74,6 +75,7 @@ def piece_counter(vocabulary: bytes) -> PieceCounter:
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary file, of a few MB whatever the data, to the executors."""
+    bound_batches(spark)
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
