@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import ensure_checkpoint_dir
+
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -111,13 +113,17 @@ def with_global_position(df: DataFrame, order: Sequence[Column], partitions: int
     ``order`` must be total (unique); ties would be numbered arbitrarily.
     The range partitioner samples the order to split rows evenly over
     ``partitions`` tasks, even when one value of the leading column is
-    common, because later columns split it.
+    common, because later columns split it.  Its limits come from a random
+    sample and may differ each time it runs, so the numbered rows are
+    checkpointed and both the partition sizes and the rows are read from there.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (df.repartitionByRange(partitions, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_pid").cast("long"), PARTITION_BITS)))
+                            - F.shiftleft(F.col("_pid").cast("long"), PARTITION_BITS))
+                .checkpoint())
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: bounded by ``partitions``

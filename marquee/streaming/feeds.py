@@ -4,14 +4,16 @@ Progress lives in a checkpoint folder.  Sinks are either Spark's file sink
 (exactly-once through its own commit log) or ``foreachBatch`` writes keyed by
 the micro-batch id, so a batch replayed after a failure overwrites its own
 output instead of adding to it.  Re-deliveries share their original's
-``loaded_at`` and arrive within ``redelivery_window`` of it, so
-de-duplication keeps state only that long: a watermark on ``loaded_at``
-evicts older keys, and a copy arriving later still is behind the watermark
-and dropped as well.
+``loaded_at``, so a micro-batch is compared with the rows that earlier ones
+wrote for the same days.  No state grows with the feed, and rows count however
+late and in whatever order they arrive.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from marquee.plans.snapshots import (FEED_COLUMNS, MERGED_COLUMNS, combine_daily
                                      daily_partials, finish_daily)
 from marquee.sources.catalogue import SCHEMAS
 
-DEFAULT_REDELIVERY_WINDOW = "2 hours"
-
 
 def read_table_stream(spark: SparkSession, folder: str, table: str,
                       files_per_trigger: int | None = None) -> DataFrame:
@@ -45,9 +45,23 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def deduplicated(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Pass each distinct feed row once; later copies are dropped."""
-    return feed.withWatermark("loaded_at", redelivery_window).dropDuplicates(FEED_COLUMNS)
+def _new_rows(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a micro-batch that no earlier one brought.
+
+    They are written to ``out_dir/rows`` by batch and day of ``loaded_at`` and
+    read back, so a replayed batch finds what it found the first time.
+    """
+    spark, rows = batch.sparkSession, f"{out_dir}/rows"
+    fresh = batch.select(*FEED_COLUMNS).distinct().withColumn("loaded_day", F.to_date("loaded_at"))
+    if _is_dir(spark, rows):
+        first, last = fresh.agg(F.min("loaded_day"), F.max("loaded_day")).first()
+        earlier = (spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(rows)
+                   .where((F.col("batch_id") < batch_id) & F.col("loaded_day").between(F.lit(first), F.lit(last)))
+                   .select(*[F.col(c).alias(f"_{c}") for c in FEED_COLUMNS]))
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FEED_COLUMNS))
+        fresh = fresh.join(earlier, same, "left_anti")
+    fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{rows}/batch_id={batch_id}")
+    return spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(f"{rows}/batch_id={batch_id}").select(*FEED_COLUMNS)
 
 
 def _run(writer, checkpoint: str, trigger_every: str | None = None):
@@ -64,24 +78,28 @@ def _run(writer, checkpoint: str, trigger_every: str | None = None):
 
 
 def stream_dedup(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                 redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, trigger_every: str | None = None):
+                 trigger_every: str | None = None):
     """Append each distinct feed row once to the clean table at ``out_dir``.
 
     Returns the clean table after a catch-up run, or the running query when
     ``trigger_every`` is given (read the table with ``read_clean_feed``).
     """
-    query = _run(deduplicated(feed, redelivery_window).writeStream.format("parquet")
-                 .option("path", out_dir).outputMode("append"), checkpoint, trigger_every)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _new_rows(batch, out_dir, batch_id)
+    query = _run(feed.writeStream.foreachBatch(write), checkpoint, trigger_every)
     return query if trigger_every else read_clean_feed(spark, out_dir)
 
 
 def read_clean_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The de-duplicated feed written so far (committed files only)."""
-    return spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(out_dir)
+    """The de-duplicated feed written so far."""
+    rows = f"{out_dir}/rows"
+    if not _is_dir(spark, rows):
+        return spark.createDataFrame([], SCHEMAS["rating_snapshots"])
+    return spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(rows).drop("batch_id", "loaded_day")
 
 
 def stream_hourly_counts(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                         redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, trigger_every: str | None = None):
+                         trigger_every: str | None = None):
     """Distinct observations and titles per hour of observation time.
 
     Each micro-batch adds its (hour, title) row counts as its own delta, so a
@@ -92,11 +110,10 @@ def stream_hourly_counts(spark: SparkSession, feed: DataFrame, out_dir: str, che
     deltas = f"{out_dir}/deltas"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "tconst")
+        (_new_rows(batch, out_dir, batch_id).groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "tconst")
          .agg(F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}"))
-    query = _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint,
-                 trigger_every)
+    query = _run(feed.writeStream.foreachBatch(write), checkpoint, trigger_every)
     return query if trigger_every else read_hourly_counts(spark, out_dir)
 
 
@@ -118,7 +135,7 @@ def hourly_view(deltas: DataFrame) -> DataFrame:
 
 
 def stream_vote_gains(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
-                      redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, trigger_every: str | None = None):
+                      trigger_every: str | None = None):
     """Daily vote gains kept up to date from the feed; each batch adds mergeable partials.
 
     Returns the gains after a catch-up run, or the running query when
@@ -127,10 +144,9 @@ def stream_vote_gains(spark: SparkSession, feed: DataFrame, out_dir: str, checkp
     deltas = f"{out_dir}/deltas"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        daily_partials(batch.where(F.col("num_votes").isNotNull())) \
+        daily_partials(_new_rows(batch, out_dir, batch_id).where(F.col("num_votes").isNotNull())) \
             .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
-    query = _run(deduplicated(feed, redelivery_window).writeStream.foreachBatch(write), checkpoint,
-                 trigger_every)
+    query = _run(feed.writeStream.foreachBatch(write), checkpoint, trigger_every)
     return query if trigger_every else read_vote_gains(spark, out_dir)
 
 

@@ -6,10 +6,13 @@ are set small so every code path (several buckets, halo copies) runs.
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components
 from marquee.operators.ordering import (cumulative_by_key, forward_window_max, running_max_before,
                                         with_global_position)
+from marquee.plans.ratings import ratings_forward_max
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -62,3 +65,24 @@ def test_positions_and_forward_max(spark, rows, partitions, following):
     for i, r in enumerate(expected_order):
         window = [x for x in xs[i:i + following + 1] if x is not None]
         assert got[r[0]] == (max(window) if window else None)
+
+
+def test_forward_max_equals_a_plain_window_on_many_rows(spark):
+    # 400,000 titles, each with votes of its own, so the order is total.
+    rows = spark.range(400_000).select(
+        F.format_string("tt%09d", "id").alias("tconst"),
+        (F.pmod(F.xxhash64("id"), F.lit(91)) / 10 + 1).alias("average_rating"),
+        F.pmod(F.col("id") * 7919, F.lit(400_000)).cast("int").alias("num_votes"))
+    plain = rows.withColumn("best", F.max("average_rating").over(
+        Window.orderBy(F.desc("num_votes")).rowsBetween(0, 4))).select("tconst", "best")
+    for partitions in (4, 8, 16):
+        found = ratings_forward_max(rows, partitions=partitions)
+        assert found.join(plain, "tconst").where("best = highest_rating_group").count() == 400_000
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    # Ids fall along the chain after the smallest one, which slows label passing most.
+    order = [0, *range(299, 0, -1)]
+    links = [*zip(order, order[1:], strict=False), *((1000, i) for i in range(1001, 1400)), (5000, 5000), (None, 7)]
+    found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()))
+    assert found == {i: 0 for i in range(300)} | {i: 1000 for i in range(1000, 1400)}

@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import snapshots
 from marquee.streaming import feeds
@@ -141,3 +142,16 @@ def test_running_stream_keeps_the_view_current(spark, sf0001, scratch_dir, stage
         query.stop()
     assert 0 < partial
     assert_same_rows(feeds.read_vote_gains(spark, out), sf0001, snapshots.VOTE_GAINS_DAILY_SQL)
+
+
+def test_rows_that_arrive_in_any_order_all_count(spark, sf0001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    snapshots = spark.read.parquet(f"{sf0001}/rating_snapshots.parquet").withColumn("month", F.month("observed_at"))
+    for i, months in enumerate(([4], [5, 6], [2], [1, 3])):
+        part = snapshots.where(F.col("month").isin(months)).drop("month").coalesce(1)
+        part.write.mode("append").parquet(f"{landing}/rating_snapshots.parquet")
+        if i % 2:  # a stop and a restart in the middle
+            clean = feeds.stream_dedup(spark, _stream(spark, landing), f"{scratch_dir}/clean", f"{scratch_dir}/ck1")
+            hours = feeds.stream_hourly_counts(spark, _stream(spark, landing), f"{scratch_dir}/hours", f"{scratch_dir}/ck2")
+    assert_same_rows(clean, sf0001, feeds.SNAPSHOT_STREAM_DEDUP_SQL)
+    assert_same_rows(hours, sf0001, feeds.SNAPSHOT_HOURLY_COUNTS_SQL)
