@@ -26,7 +26,17 @@ GREEK_TO_LATIN = {
     "ς": "s", "τ": "t", "υ": "y", "φ": "f", "χ": "ch", "ψ": "ps", "ω": "o",
 }
 
-_TABLE = str.maketrans({**CYRILLIC_TO_LATIN, **GREEK_TO_LATIN})
+# Katakana and their Latin spellings; hiragana lie 96 code points lower.  Voicing marks are dropped first.
+KATAKANA_TO_LATIN = {
+    "ア": "a", "イ": "i", "ウ": "u", "エ": "e", "オ": "o", "カ": "ka", "キ": "ki", "ク": "ku", "ケ": "ke", "コ": "ko",
+    "サ": "sa", "シ": "shi", "ス": "su", "セ": "se", "ソ": "so", "タ": "ta", "チ": "chi", "ツ": "tsu", "テ": "te",
+    "ト": "to", "ナ": "na", "ニ": "ni", "ヌ": "nu", "ネ": "ne", "ノ": "no", "ハ": "ha", "ヒ": "hi", "フ": "fu",
+    "ヘ": "he", "ホ": "ho", "マ": "ma", "ミ": "mi", "ム": "mu", "メ": "me", "モ": "mo", "ヤ": "ya", "ユ": "yu",
+    "ヨ": "yo", "ラ": "ra", "リ": "ri", "ル": "ru", "レ": "re", "ロ": "ro", "ワ": "wa", "ヲ": "o", "ン": "n",
+}
+HIRAGANA_TO_LATIN = {chr(ord(kana) - 96): latin for kana, latin in KATAKANA_TO_LATIN.items()}
+
+_TABLE = str.maketrans({**CYRILLIC_TO_LATIN, **GREEK_TO_LATIN, **KATAKANA_TO_LATIN, **HIRAGANA_TO_LATIN})
 _NON_WORD = re.compile(r"[^0-9a-z]+")
 
 
@@ -41,7 +51,7 @@ def script_of(col: Column | str) -> Column:
 
 
 def match_key_one(text: str | None) -> str | None:
-    """Lower case, Cyrillic and Greek spelled in Latin, accents and punctuation dropped."""
+    """Lower case, Cyrillic, Greek and kana spelled in Latin, accents and punctuation dropped."""
     if text is None:
         return None
     # spell letters whose marks matter (й, ї) first, then drop remaining marks and spell the
@@ -62,3 +72,12 @@ def match_key(col: Column | str) -> Column:
     """Comparable Latin form of a title in any of the supported scripts."""
     c = F.col(col) if isinstance(col, str) else col
     return _match_key_batch(c)
+
+
+def consonants(word: Column) -> Column:
+    """The consonants of a match key's word, so that spellings of one sound agree.
+
+    Spelling a word in another script and back changes vowels and a few
+    consonants: ``kh`` stands for h, and ``ts``, c and q for k.
+    """
+    return F.translate(F.regexp_replace(F.regexp_replace(word, "kh", "h"), "ts", "k"), "cqaeiouy", "kk")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import (aliases, approximate, catalogue, credits, crew, episodes, learning, network,
                            people, profiling, quality, ratings, reports, snapshots, titles)
 from marquee.session import fresh_folder
-from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table
+from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table, table_path
 from marquee.sources.sinks import read_text_file, report_csv_round_trip, write_scalar_report
 from marquee.streaming import feeds
 
@@ -442,3 +442,17 @@ def person_profession_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.person_profession_clusters(_t(spark, root, "name_basics"),
                                                _t(spark, root, "title_principals"),
                                                _t(spark, root, "title_basics"))
+
+
+# added views
+def movie_chart_weighted(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.movie_chart_weighted(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"))
+
+
+def season_episode_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.season_episode_gaps(_t(spark, root, "title_episode"))
+
+
+def region_release_lag(spark: SparkSession, root: str) -> DataFrame:
+    return aliases.region_release_lag(_t(spark, root, "title_akas"), spark.read.parquet(table_path(root, "title_releases")),
+                                      _t(spark, root, "title_basics"))

@@ -69,3 +69,27 @@ def episode_rank_in_season(episodes: DataFrame, limit: int | None = 50) -> DataF
             .select(*[chosen[x] for x in EPISODE_COLUMNS],
                     (F.coalesce(F.col("_smaller"), F.lit(0)) + 1).cast("int").alias("episode_rank"))
             .orderBy(*order))
+
+
+def season_episode_gaps(episodes: DataFrame, largest: int = 9_999_999) -> DataFrame:
+    """Ranges of episode numbers that a series' season lacks below its greatest one.
+
+    Numbers above ``largest`` are dates, not positions.
+    """
+    known = (episodes.where(F.col("parent_tconst").isNotNull() & F.col("season_number").isNotNull()
+                            & F.col("episode_number").between(1, largest))
+             .select("parent_tconst", "season_number", "episode_number").distinct())
+    season = Window.partitionBy("parent_tconst", "season_number").orderBy("episode_number")
+    before = F.coalesce(F.lag("episode_number").over(season), F.lit(0))
+    return (known.withColumn("first_missing", before + 1).where(F.col("first_missing") < F.col("episode_number"))
+            .select("parent_tconst", "season_number", "first_missing", (F.col("episode_number") - 1).alias("last_missing")))
+
+
+SEASON_EPISODE_GAPS_SQL = """
+WITH known AS (SELECT DISTINCT parent_tconst, season_number, episode_number FROM title_episode
+               WHERE parent_tconst IS NOT NULL AND season_number IS NOT NULL AND episode_number BETWEEN 1 AND 9999999),
+runs AS (SELECT *, coalesce(lag(episode_number) OVER (PARTITION BY parent_tconst, season_number ORDER BY episode_number), 0) AS before
+         FROM known)
+SELECT parent_tconst, season_number, (before + 1)::INT AS first_missing, (episode_number - 1)::INT AS last_missing
+FROM runs WHERE episode_number > before + 1
+"""

@@ -137,3 +137,25 @@ WHERE list_contains(string_split(c.directors, ','), '{director_id}')
 
 # Mean rating of the default director's titles.
 DIRECTOR_MEAN_RATING_SQL = director_mean_rating_sql("nm0005690")
+
+
+def movie_chart_weighted(basics: DataFrame, ratings: DataFrame, k: int = 250) -> DataFrame:
+    """The best movies by a rating that few votes pull towards the mean of all movies."""
+    movies = (basics.where(F.col("title_type") == "movie").select("tconst", "primary_title")
+              .join(ratings.where(F.col("average_rating").isNotNull() & (F.col("num_votes") >= 1)), "tconst"))
+    # one row, whatever the number of movies
+    means = movies.agg(F.avg("average_rating").alias("_c"), F.avg("num_votes").alias("_m"))
+    weighted = ((F.col("num_votes") * F.col("average_rating") + F.col("_m") * F.col("_c"))
+                / (F.col("num_votes") + F.col("_m")))
+    return (with_scalars(movies, means)
+            .select("tconst", "primary_title", "average_rating", "num_votes", weighted.alias("weighted_rating"))
+            .orderBy(F.desc("weighted_rating"), "tconst").limit(k))
+
+
+MOVIE_CHART_WEIGHTED_SQL = """
+WITH movies AS (SELECT tconst, primary_title, average_rating, num_votes FROM title_basics JOIN title_ratings USING (tconst)
+                WHERE title_type = 'movie' AND average_rating IS NOT NULL AND num_votes >= 1),
+means AS (SELECT avg(average_rating) AS c, avg(num_votes) AS m FROM movies)
+SELECT movies.*, (num_votes * average_rating + m * c) / (num_votes + m) AS weighted_rating
+FROM movies, means ORDER BY weighted_rating DESC, tconst LIMIT 250
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from marquee import jobs
-from marquee.plans import catalogue, network, profiling, quality, snapshots
+from marquee.plans import aliases, catalogue, episodes, network, profiling, quality, ratings, snapshots
 from marquee.streaming import feeds
 from tests.oracle import assert_same_rows
 
@@ -35,6 +35,9 @@ EXACT = [
     (jobs.snapshot_stream_dedup, feeds.SNAPSHOT_STREAM_DEDUP_SQL),
     (jobs.snapshot_hourly_counts, feeds.SNAPSHOT_HOURLY_COUNTS_SQL),
     (jobs.credits_category_running_counts, feeds.CREDITS_CATEGORY_RUNNING_COUNTS_SQL),
+    (jobs.movie_chart_weighted, ratings.MOVIE_CHART_WEIGHTED_SQL),
+    (jobs.season_episode_gaps, episodes.SEASON_EPISODE_GAPS_SQL),
+    (jobs.region_release_lag, aliases.REGION_RELEASE_LAG_SQL),
 ]
 
 
