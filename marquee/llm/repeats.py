@@ -14,8 +14,6 @@ passage that a third of all texts share costs as much as any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -157,7 +155,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     def extend(own: pa.Table, anchors: pa.Table) -> pa.Table:
         return candidates(own, anchors)[3]
 
-    def remove(own: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch] | pa.Table:
+    def remove(own: pa.Table, answers: pa.Table) -> pa.Table:
         of_blocks = answers["of_blocks"].to_numpy()
         words, starts, hashes, asked = candidates(own, answers.filter(pa.array(of_blocks)))
         starts = starts[member(hashes, repeated_hashes(asked, answers.filter(pa.array(~of_blocks)), False))]
