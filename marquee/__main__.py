@@ -13,11 +13,10 @@ from __future__ import annotations
 import argparse
 
 from marquee import jobs
-from marquee.plans.reports import run_report_batch
+from marquee.plans.reports import run_report_batch, run_text_dump
 from marquee.session import build_session
 from marquee.sources.catalogue import CATALOGUE_TABLES, load_table
 from marquee.sources.sinks import write_csv_report
-from marquee.sources.tsv import load_catalogue_tsv
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -39,10 +38,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, args.shuffle_partitions)
     if args.command == "report-batch":
         if args.format == "tsv":
-            tables = load_catalogue_tsv(spark, args.tables)
+            manifest = run_text_dump(spark, args.tables, args.out)
         else:
             tables = {t: load_table(spark, args.tables, t) for t in CATALOGUE_TABLES}
-        run_report_batch(spark, tables, args.out).show(39, truncate=False)
+            manifest = run_report_batch(spark, tables, args.out)
+        manifest.show(46, truncate=False)
     else:
         job = getattr(jobs, args.name)
         write_csv_report(job(spark, args.tables), f"{args.out.rstrip('/')}/{args.name}")

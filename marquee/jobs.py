@@ -3,18 +3,21 @@
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 Parquet dataset per table (``title_basics.parquet`` and so on), and returns a
 lazy DataFrame with the report's default parameters.  Jobs that must write
-files (quarantines, merged tables, streams) write below the session's
-output root (see ``marquee.session.output_root``) and return what they wrote.
+files (quarantines, merged tables, streams) return what they wrote and take a
+third argument ``out``, the folder to write to.  A stream called again with the
+same ``out`` goes on where it stopped; other jobs replace what is there.
+Without ``out`` they write to a new folder below the session's output root
+(see ``marquee.session.output_root``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (aliases, approximate, catalogue, credits, crew, episodes, learning, network,
+from marquee.plans import (aliases, approximate, catalogue, changes, credits, crew, episodes, learning, network,
                            people, profiling, quality, ratings, reports, snapshots, titles)
 from marquee.session import fresh_folder
-from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table, table_path
+from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table
 from marquee.sources.sinks import read_text_file, report_csv_round_trip, write_scalar_report
 from marquee.streaming import feeds
 
@@ -213,9 +216,9 @@ def table_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 # quality
-def source_not_null_check(spark: SparkSession, root: str) -> DataFrame:
+def source_not_null_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     tables = {n: _t(spark, root, n) for n in CATALOGUE_TABLES}
-    quality.quarantine_not_null(tables, fresh_folder(spark, "source_not_null_check"))
+    quality.quarantine_not_null(tables, out or fresh_folder(spark, "source_not_null_check"))
     return quality.source_not_null_check(tables)
 
 
@@ -223,8 +226,8 @@ def reference_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.reference_integrity_check({n: _t(spark, root, n) for n in ALL_TABLES})
 
 
-def duplicate_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_folder(spark, "duplicate_row_quarantine")
+def duplicate_row_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "duplicate_row_quarantine")
     tables = {n: _t(spark, root, n) for n in quality.DUPLICATE_TABLES}
     parts = []
     for name, df in tables.items():
@@ -237,20 +240,20 @@ def duplicate_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 # writing reports
-def report_csv_write(spark: SparkSession, root: str) -> DataFrame:
-    return report_csv_round_trip(_t(spark, root, "name_basics"), fresh_folder(spark, "report_csv_write"))
+def report_csv_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return report_csv_round_trip(_t(spark, root, "name_basics"), out or fresh_folder(spark, "report_csv_write"))
 
 
-def report_scalar_write(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_folder(spark, "report_scalar_write")
+def report_scalar_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "report_scalar_write")
     name = "title_ratings_bq_1"
     path = write_scalar_report(ratings.ratings_high_count(_t(spark, root, "title_ratings")), out, name)
     return spark.createDataFrame([(name, read_text_file(spark, path))], "report string, content string")
 
 
-def catalogue_report_batch(spark: SparkSession, root: str) -> DataFrame:
+def catalogue_report_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     tables = {n: _t(spark, root, n) for n in CATALOGUE_TABLES}
-    return reports.run_report_batch(spark, tables, fresh_folder(spark, "catalogue_report_batch"))
+    return reports.run_report_batch(spark, tables, out or fresh_folder(spark, "catalogue_report_batch"))
 
 
 # cross-table reports
@@ -259,8 +262,8 @@ def series_episode_summary(spark: SparkSession, root: str) -> DataFrame:
                                             _t(spark, root, "title_basics"))
 
 
-def person_filmography(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_folder(spark, "person_filmography")
+def person_filmography(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "person_filmography")
     catalogue.person_filmography(_t(spark, root, "title_principals"), _t(spark, root, "name_basics"),
                                  _t(spark, root, "title_basics")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -274,8 +277,8 @@ def genre_year_stats(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.genre_year_stats(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"))
 
 
-def title_wide_record(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_folder(spark, "title_wide_record")
+def title_wide_record(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "title_wide_record")
     catalogue.title_wide_record(
         _t(spark, root, "title_basics"), _t(spark, root, "title_ratings"), _t(spark, root, "title_crew"),
         _t(spark, root, "title_episode"), _t(spark, root, "title_principals"),
@@ -354,15 +357,15 @@ def approx_top_credited_people(spark: SparkSession, root: str) -> DataFrame:
 
 
 # the observation feed
-def ratings_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_folder(spark, "ratings_snapshot_upsert")
+def ratings_snapshot_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "ratings_snapshot_upsert")
     snapshots.ratings_snapshot_upsert(_t(spark, root, "title_ratings"), _t(spark, root, "rating_snapshots")) \
         .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def vote_gains_daily(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "vote_gains_daily")
+def vote_gains_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "vote_gains_daily")
     feed = feeds.read_table_stream(spark, root, "rating_snapshots")
     return feeds.stream_vote_gains(spark, feed, f"{run}/out", f"{run}/checkpoint")
 
@@ -375,8 +378,8 @@ def vote_count_regressions(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.vote_count_regressions(_t(spark, root, "rating_snapshots"))
 
 
-def late_snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "late_snapshot_quarantine")
+def late_snapshot_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "late_snapshot_quarantine")
     return snapshots.split_late_rows(_t(spark, root, "rating_snapshots"), run)
 
 
@@ -385,27 +388,27 @@ def vote_growth_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 # streams
-def snapshot_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "snapshot_stream_dedup")
+def snapshot_stream_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "snapshot_stream_dedup")
     feed = feeds.read_table_stream(spark, root, "rating_snapshots")
     return feeds.stream_dedup(spark, feed, f"{run}/clean", f"{run}/checkpoint")
 
 
-def snapshot_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "snapshot_hourly_counts")
+def snapshot_hourly_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "snapshot_hourly_counts")
     feed = feeds.read_table_stream(spark, root, "rating_snapshots")
     return feeds.stream_hourly_counts(spark, feed, f"{run}/out", f"{run}/checkpoint")
 
 
-def ratings_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "ratings_upsert_stream")
+def ratings_upsert_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "ratings_upsert_stream")
     feed = feeds.read_table_stream(spark, root, "rating_snapshots")
     return feeds.stream_ratings_upsert(spark, _t(spark, root, "title_ratings"), feed, f"{run}/table",
                                        f"{run}/checkpoint")
 
 
-def credits_category_running_counts(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "credits_category_running_counts")
+def credits_category_running_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "credits_category_running_counts")
     stream = feeds.read_table_stream(spark, root, "title_principals")
     return feeds.stream_category_counts(spark, stream, f"{run}/out", f"{run}/checkpoint")
 
@@ -432,8 +435,8 @@ def title_cast_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 # models
-def rating_regression(spark: SparkSession, root: str) -> DataFrame:
-    run = fresh_folder(spark, "rating_regression")
+def rating_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "rating_regression")
     return learning.rating_regression(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"),
                                       model_dir=f"{run}/model")
 
@@ -454,5 +457,23 @@ def season_episode_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_release_lag(spark: SparkSession, root: str) -> DataFrame:
-    return aliases.region_release_lag(_t(spark, root, "title_akas"), spark.read.parquet(table_path(root, "title_releases")),
+    return aliases.region_release_lag(_t(spark, root, "title_akas"), _t(spark, root, "title_releases"),
                                       _t(spark, root, "title_basics"))
+
+
+def catalogue_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    return changes.catalogue_snapshot_diff({t: _t(spark, root, f"{t}_earlier") for t in changes.DIFF_KEYS},
+                                           {t: _t(spark, root, t) for t in changes.DIFF_KEYS})
+
+
+def title_name_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "title_name_index")
+    aliases.title_name_index(_t(spark, root, "title_basics"), _t(spark, root, "title_akas")) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def title_rating_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_folder(spark, "title_rating_history")
+    snapshots.title_rating_history(_t(spark, root, "rating_snapshots")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -8,10 +8,12 @@ with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import top_k
+from marquee.operators.ordering import top_k, with_scalars
 
 
 def approx_people_per_category(principals: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -38,13 +40,19 @@ def approx_rating_quantiles_by_type(basics: DataFrame, ratings: DataFrame,
                     F.col("_q")[1].cast("double").alias("p90_rating")))
 
 
-def approx_top_credited_people(principals: DataFrame, k: int = 20) -> DataFrame:
-    """The people holding the most credit rows.
+def approx_top_credited_people(principals: DataFrame, k: int = 20, share: float = 0.01) -> DataFrame:
+    """The ``k`` people holding the most credit rows, and all others with over ``share`` of the rows.
 
     Counting per person combines map-side before the shuffle, so even a
     person holding a large share of the rows costs one row per task; the
-    counts are then exact, well inside any error bound, and the top ``k``
-    are cut per task before the final merge.
+    counts are then exact, well inside any error bound.  No more than
+    ``1 / share`` people can hold over ``share`` of the rows, so that many are
+    cut per task before the final merge.
     """
     counts = principals.groupBy("nconst").agg(F.count(F.lit(1)).alias("est_rows"))
-    return top_k(counts, [F.col("est_rows").desc(), F.col("nconst")], k)
+    order = [F.col("est_rows").desc(), F.col("nconst")]
+    most = top_k(counts, order, max(k, ceil(1 / share)))
+    ranked = most.withColumn("_place", F.row_number().over(Window.orderBy(*order)))
+    total = principals.agg(F.count(F.lit(1)).alias("_total"))
+    return (with_scalars(ranked, total).where((F.col("_place") <= k) | (F.col("est_rows") > share * F.col("_total")))
+            .select("nconst", "est_rows"))

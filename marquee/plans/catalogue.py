@@ -314,22 +314,25 @@ def person_duplicate_candidates(names: DataFrame) -> DataFrame:
 
 
 def title_sample_by_type(basics: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """About ``fraction`` of the titles of each type, at least one per type.
+    """``fraction`` of the titles of each type, rounded, and at least one.
 
-    Each title draws a uniform number from a hash of its id; titles under
-    ``fraction`` are kept (a Bernoulli sample) and every type also keeps its
-    lowest draw, so a small type is never empty.  The rule is the same for
-    every title of a type, so each has the same chance, and it needs one
-    aggregation with map-side combining rather than a sort per type.
+    Each title draws a number from a hash of its id, and the lowest draws of
+    its type are taken.  Counting the draws in narrow ranges shows in which
+    range a type's sample ends; only that range's titles are put in order.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("tconst")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
-         / float(1 << 53))
-    drawn = basics.withColumn("_u", u)
-    lowest = (drawn.groupBy("title_type")
-              .agg(F.min_by(F.struct(*basics.columns), F.col("_u")).alias("_row"), F.min("_u").alias("_u"))
-              .where(F.col("_u") >= fraction)
-              .select("_row.*"))
-    return drawn.where(F.col("_u") < fraction).drop("_u").unionByName(lowest)
+    draw = F.xxhash64(F.lit(seed), F.col("tconst"))
+    drawn = basics.withColumn("_draw", draw).withColumn("_range", F.shiftright("_draw", 48))
+    per_range = drawn.groupBy("title_type", "_range").agg(F.count("*").alias("_n"))
+    of_type = Window.partitionBy("title_type")
+    before = F.sum("_n").over(of_type.orderBy("_range")) - F.col("_n")
+    wanted = F.greatest(F.round(F.sum("_n").over(of_type) * fraction), F.lit(1))
+    last = (per_range.withColumn("_left", wanted - before).where((F.col("_left") > 0) & (F.col("_left") <= F.col("_n")))
+            .select(F.col("title_type").alias("_type"), F.col("_range").alias("_last"), "_left"))
+    near = drawn.join(last, F.col("title_type").eqNullSafe(F.col("_type")) & (F.col("_range") <= F.col("_last")))
+    inside = near.where(F.col("_range") < F.col("_last")).select(*basics.columns)
+    place = F.row_number().over(of_type.orderBy("_draw", "tconst"))
+    return inside.unionByName(near.where(F.col("_range") == F.col("_last")).withColumn("_place", place)
+                              .where(F.col("_place") <= F.col("_left")).select(*basics.columns))
 
 
 def series_rating_trend(episodes: DataFrame, ratings: DataFrame) -> DataFrame:

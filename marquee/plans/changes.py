@@ -46,3 +46,22 @@ def catalogue_snapshot_diff(old: Mapping[str, DataFrame], new: Mapping[str, Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Which rows differ between the dumps, and how.
+CATALOGUE_CHANGES_SQL = """
+WITH credits AS (SELECT DISTINCT * FROM title_principals),
+earlier_credits AS (SELECT DISTINCT * FROM title_principals_earlier)
+SELECT 'title' AS entity, coalesce(n.tconst, o.tconst) AS key,
+       CASE WHEN o.tconst IS NULL THEN 'inserted' WHEN n.tconst IS NULL THEN 'deleted' ELSE 'changed' END AS change
+FROM title_basics n FULL JOIN title_basics_earlier o ON n.tconst = o.tconst WHERE n IS DISTINCT FROM o
+UNION ALL
+SELECT 'rating', coalesce(n.tconst, o.tconst),
+       CASE WHEN o.tconst IS NULL THEN 'inserted' WHEN n.tconst IS NULL THEN 'deleted' ELSE 'changed' END
+FROM title_ratings n FULL JOIN title_ratings_earlier o ON n.tconst = o.tconst WHERE n IS DISTINCT FROM o
+UNION ALL
+SELECT 'credit', coalesce(n.tconst, o.tconst) || '#' || coalesce(n.ordering, o.ordering),
+       CASE WHEN o.tconst IS NULL THEN 'inserted' WHEN n.tconst IS NULL THEN 'deleted' ELSE 'changed' END
+FROM credits n FULL JOIN earlier_credits o ON n.tconst = o.tconst AND n.ordering = o.ordering
+WHERE n IS DISTINCT FROM o
+"""

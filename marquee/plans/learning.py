@@ -108,7 +108,7 @@ def vote_growth_forecast(feed: DataFrame, horizon_days: int = 30) -> DataFrame:
 
 
 def person_features(names: DataFrame, principals: DataFrame, basics: DataFrame) -> DataFrame:
-    """Per credited person: shares of credit categories and title types, and professions."""
+    """Per person: shares of credit categories and title types, and professions."""
     credits = principals.select("nconst", "tconst", "category")
     totals = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("_n"))
     cats = (credits.groupBy("nconst").pivot("category").agg(F.count(F.lit(1))).na.fill(0))
@@ -120,7 +120,7 @@ def person_features(names: DataFrame, principals: DataFrame, basics: DataFrame)
     cat_cols = [c for c in cats.columns if c != "nconst"]
     type_cols = [c for c in types.columns if c != "nconst"]
     joined = (totals.join(cats, "nconst").join(types, "nconst")
-              .join(profs, "nconst", "left")
+              .join(profs, "nconst", "full_outer").na.fill(1, ["_n"]).na.fill(0)
               .withColumn("professions", F.coalesce("professions", F.array().cast("array<string>"))))
     shares = [(F.col(f"`{c}`") / F.col("_n")).alias(f"cat_{i}") for i, c in enumerate(cat_cols)] + \
              [(F.col(f"`{c}`") / F.col("_n")).alias(f"type_{i}") for i, c in enumerate(type_cols)]
@@ -129,7 +129,7 @@ def person_features(names: DataFrame, principals: DataFrame, basics: DataFrame)
 
 def person_profession_clusters(names: DataFrame, principals: DataFrame, basics: DataFrame,
                                k: int = 8, seed: int = 11, max_iter: int = 10) -> DataFrame:
-    """Group credited people by professions, credit categories and title types (k-means)."""
+    """Group people, credited or not, by professions, credit categories and title types (k-means)."""
     feats = person_features(names, principals, basics)
     share_cols = [c for c in feats.columns if c.startswith(("cat_", "type_"))]
     pipeline = Pipeline(stages=[

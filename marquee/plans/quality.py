@@ -48,13 +48,11 @@ def not_null_violation(cols: list[str]) -> Column:
 
 def quarantine_not_null(tables: Mapping[str, DataFrame], out_dir: str,
                         declared: Mapping[str, list[str]] = DECLARED_NOT_NULL) -> dict[str, str]:
-    """Split each table in one pass into ``<out>/<table>/violation=true`` (the
-    quarantine) and ``violation=false`` (valid rows, loadable unchanged)."""
+    """Write each table's violating rows to ``<out>/<table>``; the table itself stays as it is."""
     written = {}
     for name, cols in declared.items():
         folder = f"{out_dir}/{name}"
-        (tables[name].withColumn("violation", not_null_violation(cols))
-         .write.mode("overwrite").partitionBy("violation").parquet(folder))
+        tables[name].where(not_null_violation(cols)).write.mode("overwrite").parquet(folder)
         written[name] = folder
     return written
 

@@ -1,9 +1,10 @@
 """The catalogue's batch job: load the seven tables, compute the 39 reports, write them.
 
-Each report is written to ``<out>/<report>/`` as a header-first CSV result
-set through Spark's writer in overwrite mode, so a rerun (also after a stop
-partway) replaces each folder whole and no folder mixes two runs.  The job
-returns a manifest with one row per report and the rows it wrote.
+Each report is written to ``<out>/<report>/``: single values and the short
+lists in ``TEXT_REPORTS`` as one text file, all others as a header-first CSV
+result set.  A rerun (also after a stop partway) replaces what was written, so
+no report mixes two runs.  The job returns a manifest with one row per report
+and the rows it wrote.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import aliases, credits, crew, episodes, people, ratings, titles
-from marquee.sources.sinks import write_csv_report
+from marquee.session import fresh_folder
+from marquee.sources.catalogue import CATALOGUE_TABLES
+from marquee.sources.sinks import write_csv_report, write_text_report
+from marquee.sources.tsv import load_catalogue_tsv
 
 Tables = Mapping[str, DataFrame]
 
@@ -65,8 +69,15 @@ REPORTS: list[tuple[str, Callable[[Tables], DataFrame]]] = [
 ]
 
 
+# Reports of a single value or a short list, written as plain text.
+TEXT_REPORTS = {"title_ratings_bq_1", "title_ratings_bq_2", "title_ratings_bq_6", "title_basics_bq_1",
+                "title_basics_bq_3", "title_akas_bq_1", "title_akas_bq_2"}
+
+
 def _write_one(name: str, df: DataFrame, out_dir: str) -> tuple[str, int]:
     """Write one report and count its rows during the same pass."""
+    if name in TEXT_REPORTS:
+        return name, write_text_report(df, out_dir, name)
     seen = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     write_csv_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
     return name, int(seen.get["rows"])
@@ -86,3 +97,20 @@ def run_report_batch(spark: SparkSession, tables: Tables, out_dir: str,
         counts = dict(f.result() for f in futures)
     manifest = [(name, counts[name]) for name, _ in wanted]
     return spark.createDataFrame(manifest, "report string, row_count bigint")
+
+
+def run_text_dump(spark: SparkSession, dump_dir: str, out_dir: str) -> DataFrame:
+    """The whole job on the catalogue's text files: load, preview, report.
+
+    The text is parsed once, into typed tables in the session's shared storage
+    that all reports read.  Prints the first 10 rows of each table.  Returns the
+    rows loaded per table (stage ``load``) and written per report (``report``).
+    """
+    loaded, folder = {}, fresh_folder(spark, "text_dump")
+    for name, table in load_catalogue_tsv(spark, dump_dir).items():
+        table.write.parquet(f"{folder}/{name}")
+        loaded[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+        loaded[name].show(10, truncate=False)
+    rows = [("load", name, loaded[name].count()) for name in CATALOGUE_TABLES]
+    return (spark.createDataFrame(rows, "stage string, name string, row_count bigint")
+            .union(run_report_batch(spark, loaded, out_dir).select(F.lit("report"), "report", "row_count")))

@@ -201,3 +201,47 @@ def split_late_rows(feed: DataFrame, out_dir: str, allowance_seconds: int = 3600
     marked.write.mode("overwrite").partitionBy("late").parquet(out_dir)
     spark = feed.sparkSession
     return spark.read.parquet(out_dir).where(F.col("late").cast("string") == "true").drop("late")
+
+
+def title_rating_history(feed: DataFrame) -> DataFrame:
+    """For each title, the periods during which its observed rating stayed the same.
+
+    A later row about the same moment corrects the earlier one.  Observations
+    are first merged within each hour, so that a title with very many of them
+    isn't sorted in one task; the hours' periods are then merged in turn.
+    """
+    seen = (feed.groupBy("tconst", "observed_at")
+            .agg(F.max_by(F.struct("average_rating"), "loaded_at").alias("_r"))
+            .select("tconst", "_r.average_rating", F.col("observed_at").alias("valid_from"), F.lit(1).alias("observations"))
+            .where(F.col("average_rating").isNotNull()))
+    hourly = _merge_periods(seen.withColumn("_hour", epoch_hour("valid_from")), ["tconst", "_hour"])
+    following = F.lead("valid_from").over(Window.partitionBy("tconst").orderBy("valid_from"))
+    return _merge_periods(hourly, ["tconst"]).select(
+        "tconst", "average_rating", "valid_from", following.alias("valid_to"), "observations")
+
+
+def _merge_periods(periods: DataFrame, group: list[str]) -> DataFrame:
+    """Join successive periods of a group that have the same rating."""
+    in_order = Window.partitionBy(*group).orderBy("valid_from")
+    changed = ~F.col("average_rating").eqNullSafe(F.lag("average_rating").over(in_order))
+    return (periods.withColumn("_changed", changed.cast("long"))
+            .withColumn("_period", F.sum("_changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*group, "_period", "average_rating")
+            .agg(F.min("valid_from").alias("valid_from"), F.sum("observations").alias("observations")))
+
+
+TITLE_RATING_HISTORY_SQL = """
+WITH seen AS (
+  SELECT tconst, observed_at, average_rating FROM rating_snapshots
+  QUALIFY row_number() OVER (PARTITION BY tconst, observed_at ORDER BY loaded_at DESC) = 1),
+marked AS (
+  SELECT *, average_rating IS DISTINCT FROM lag(average_rating) OVER (PARTITION BY tconst ORDER BY observed_at) AS changed
+  FROM seen WHERE average_rating IS NOT NULL),
+numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY tconst ORDER BY observed_at) AS period FROM marked),
+periods AS (
+  SELECT tconst, any_value(average_rating) AS average_rating, min(observed_at) AS valid_from, count(*)::BIGINT AS observations
+  FROM numbered GROUP BY tconst, period)
+SELECT tconst, average_rating, valid_from,
+       lead(valid_from) OVER (PARTITION BY tconst ORDER BY valid_from) AS valid_to, observations
+FROM periods
+"""

@@ -2,7 +2,8 @@
 
 Seven tables come from the catalogue's own dumps (titles, episodes, ratings,
 principal credits, crews, people, localized titles); the eighth is a feed of
-rating observations.  Lists such as ``genres`` or ``directors`` stay
+rating observations, the ninth the release dates of localized titles.  Three
+tables of an earlier dump end in ``_earlier``.  Lists such as ``genres`` or ``directors`` stay
 comma-joined text at rest and are split inside the operators that need them.
 """
 
@@ -39,7 +40,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "rating_snapshots": _schema(
         ("tconst", S), ("average_rating", D), ("num_votes", I), ("observed_at", TS),
         ("loaded_at", TS)),
+    "title_releases": _schema(("title_id", S), ("ordering", I), ("release_date", T.DateType())),
 }
+SCHEMAS |= {f"{t}_earlier": SCHEMAS[t] for t in ("title_basics", "title_principals", "title_ratings")}
 
 # The seven tables of the catalogue dump, in the order the batch job loads them.
 CATALOGUE_TABLES = ["title_episode", "title_ratings", "title_principals", "title_crew",

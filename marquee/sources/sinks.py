@@ -53,26 +53,35 @@ def report_csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
 
 
 def write_scalar_report(value_df: DataFrame, out_dir: str, name: str) -> str:
-    """Write a single-value report to ``<out>/<name>/<name>.txt``.
+    """Write a report of a single value to ``<out>/<name>/<name>.txt``; returns the file's path."""
+    write_text_report(value_df.limit(1), out_dir, name)
+    return f"{out_dir.rstrip('/')}/{name}/{name}.txt"
 
-    The value is rendered by Spark and written as one text file through the
-    Hadoop file system of the target folder, so missing folders are created
-    and an earlier file is replaced.  Returns the file's path.
+
+def write_text_report(df: DataFrame, out_dir: str, name: str) -> int:
+    """Write a short report to ``<out>/<name>/<name>.txt``; returns its number of rows.
+
+    One line per row, the values separated by tabs, NULL as nothing.  Rows pass
+    one partition at a time.  The file is written through the Hadoop file system
+    of the target folder, so missing folders are created and an earlier file is
+    replaced.
     """
-    spark = value_df.sparkSession
-    text = value_df.select(F.col(value_df.columns[0]).cast("string").alias("v")).first()
-    content = "" if text is None or text.v is None else text.v
+    spark = df.sparkSession
+    line = F.array_join(F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]), "\t")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}/{name}.txt")
     fs = path.getFileSystem(conf)
     fs.mkdirs(path.getParent())
+    rows = 0
     stream = fs.create(path, True)
     try:
-        stream.write(bytearray(content.encode("utf-8")))
+        for row in df.select(line.alias("line")).toLocalIterator():
+            stream.write(bytearray((("\n" if rows else "") + row.line).encode("utf-8")))
+            rows += 1
     finally:
         stream.close()
-    return path.toString()
+    return rows
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -7,13 +7,13 @@ import os
 
 import duckdb
 
-from marquee.sources.catalogue import ALL_TABLES
+from marquee.sources.catalogue import SCHEMAS
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in (*ALL_TABLES, "title_releases"):
+    for name in SCHEMAS:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -1,11 +1,15 @@
 """Cross-table reports, quality checks and profiles against reference SQL."""
 
+import re
+import unicodedata
+from collections import Counter
+
 import pytest
 
 from marquee import jobs
-from marquee.plans import aliases, catalogue, episodes, network, profiling, quality, ratings, snapshots
+from marquee.plans import aliases, catalogue, changes, episodes, network, profiling, quality, ratings, snapshots
 from marquee.streaming import feeds
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 EXACT = [
     (jobs.series_episode_summary, catalogue.SERIES_EPISODE_SUMMARY_SQL),
@@ -35,6 +39,7 @@ EXACT = [
     (jobs.snapshot_stream_dedup, feeds.SNAPSHOT_STREAM_DEDUP_SQL),
     (jobs.snapshot_hourly_counts, feeds.SNAPSHOT_HOURLY_COUNTS_SQL),
     (jobs.credits_category_running_counts, feeds.CREDITS_CATEGORY_RUNNING_COUNTS_SQL),
+    (jobs.title_rating_history, snapshots.TITLE_RATING_HISTORY_SQL),
     (jobs.movie_chart_weighted, ratings.MOVIE_CHART_WEIGHTED_SQL),
     (jobs.season_episode_gaps, episodes.SEASON_EPISODE_GAPS_SQL),
     (jobs.region_release_lag, aliases.REGION_RELEASE_LAG_SQL),
@@ -50,3 +55,26 @@ def test_matches_sql(spark, sf001, job, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dump_comparison_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    found = jobs.catalogue_snapshot_diff(spark, tables)
+    assert_same_rows(found.select("entity", "key", "change"), tables, changes.CATALOGUE_CHANGES_SQL)
+    assert found.where("(change = 'changed') != (size(changed_columns) > 0)").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_name_index_matches_brute_force(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    _, rows = duckdb_rows(tables, "SELECT tconst, primary_title FROM title_basics UNION SELECT tconst, original_title "
+                                  "FROM title_basics UNION SELECT title_id, title FROM title_akas")
+    names = set()
+    for title, name in rows:
+        text = unicodedata.normalize("NFKC", name or "").lower()
+        kept = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in text)
+        names.add((title, tuple(re.findall("[^ ]+", kept))))
+    expected = Counter((word, title) for title, words in names for word in set(words))
+    got = {(r.term, r.tconst): r.name_count for r in jobs.title_name_index(spark, tables).collect()}
+    assert got == expected

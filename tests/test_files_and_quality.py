@@ -8,7 +8,7 @@ import pytest
 from marquee import jobs
 from marquee.plans import profiling, quality, reports, snapshots
 from marquee.sources import sinks
-from marquee.sources.catalogue import CATALOGUE_TABLES, load_table
+from marquee.sources.catalogue import CATALOGUE_TABLES, DECLARED_NOT_NULL, load_table
 from tests.oracle import assert_same_rows, canonical, duckdb_rows
 
 
@@ -48,7 +48,8 @@ def test_report_batch_manifest_and_rerun(spark, sf001, scratch_dir):
     assert len(first) == 39
     for name, build in reports.REPORTS:
         assert first[name] == build(tables).count(), name
-        assert os.path.isdir(os.path.join(out, name))
+        assert os.path.isfile(os.path.join(out, name, f"{name}.txt")) == (name in reports.TEXT_REPORTS)
+        assert os.path.isfile(os.path.join(out, name, "_SUCCESS")) != (name in reports.TEXT_REPORTS)
     again = {r.report: r.row_count for r in reports.run_report_batch(spark, tables, out).collect()}
     assert again == first
     back = spark.read.option("header", True).csv(os.path.join(out, "title_basics_bq_2"))
@@ -62,13 +63,12 @@ def test_not_null_quarantine_split(spark, data_root, scratch_dir):
     written = quality.quarantine_not_null(tables, scratch_dir)
     counts = {(r.table_name, r.column_name): r.null_rows for r in quality.source_not_null_check(tables).collect()}
     for name, folder in written.items():
-        bad = spark.read.parquet(os.path.join(folder, "violation=true")) \
-            if os.path.isdir(os.path.join(folder, "violation=true")) else None
-        good = spark.read.parquet(os.path.join(folder, "violation=false"))
-        assert good.columns == tables[name].columns
-        n_bad = bad.count() if bad is not None else 0
-        assert n_bad + good.count() == tables[name].count()
-        assert n_bad >= max(v for (t, _), v in counts.items() if t == name)
+        bad = spark.read.parquet(folder)
+        declared = DECLARED_NOT_NULL[name]
+        assert bad.columns == tables[name].columns
+        assert bad.dropna(subset=declared).isEmpty()
+        assert bad.count() + tables[name].dropna(subset=declared).count() == tables[name].count()
+        assert bad.count() >= max(v for (t, _), v in counts.items() if t == name)
 
 
 def test_duplicate_quarantine_outputs(spark, data_root, scratch_dir):

@@ -1,13 +1,16 @@
 """Graph jobs, sketches, samples and models against brute-force answers."""
 
 import math
+import re
+import unicodedata
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
 
 from marquee import jobs
-from marquee.functions.text import normalize_one
+from marquee.functions.text import normalized
+from marquee.operators.graph import weighted_pagerank
 from marquee.plans import catalogue, learning, network
 from tests.oracle import duckdb_rows
 
@@ -100,6 +103,17 @@ def test_pagerank_matches_dense_power_iteration(spark, sf0001):
         assert math.isclose(got[person], p[i], rel_tol=1e-4), person
 
 
+def test_pagerank_with_one_person_on_every_title(spark):
+    edges = spark.range(40).selectExpr("concat('t', id) AS tconst", "explode(array('host', concat('guest', id))) AS nconst")
+    got = {r.nconst: r.pagerank for r in weighted_pagerank(edges, partitions=4).collect()}
+    assert len(got) == 41 and math.isclose(sum(got.values()), 1, rel_tol=1e-4)
+    assert math.isclose(got["host"], (0.15 / 41 + 0.85) / 1.85, rel_tol=1e-4)
+
+
+def normalize_one(text):
+    return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", text).lower()).strip()
+
+
 def test_duplicate_title_text_groups_brute_force(spark, sf001):
     _, rows = duckdb_rows(sf001, "SELECT tconst, primary_title FROM title_basics")
     groups = defaultdict(set)
@@ -212,9 +226,9 @@ def test_forecast_matches_least_squares(spark, sf0001):
         assert got[t].observations == len(pts)
 
 
-def test_clusters_cover_credited_people(spark, sf0001):
+def test_clusters_cover_everybody(spark, sf0001):
     got = jobs.person_profession_clusters(spark, sf0001).collect()
-    _, people = duckdb_rows(sf0001, "SELECT count(DISTINCT nconst) FROM title_principals")
+    _, people = duckdb_rows(sf0001, "SELECT count(*) FROM (SELECT nconst FROM title_principals UNION SELECT nconst FROM name_basics)")
     assert len(got) == people[0][0]
     assert len({r.cluster for r in got}) > 1
 
