@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import jobs
 from marquee.plans import snapshots
 from marquee.streaming import feeds
 from tests.oracle import assert_same_rows, canonical
@@ -63,6 +64,17 @@ def test_dedup_survives_restart(spark, sf0001, scratch_dir, staged_feed):
     assert_same_rows(result, sf0001, feeds.SNAPSHOT_STREAM_DEDUP_SQL)
 
 
+@pytest.mark.parametrize("job,sql", [(jobs.snapshot_stream_dedup, feeds.SNAPSHOT_STREAM_DEDUP_SQL),
+                                     (jobs.vote_gains_daily, snapshots.VOTE_GAINS_DAILY_SQL)])
+def test_job_called_again_with_its_folder_goes_on(spark, sf0001, scratch_dir, staged_feed, job, sql):
+    landing, arrive_rest = staged_feed
+    out = os.path.join(scratch_dir, "run")
+    job(spark, landing, out)
+    arrive_rest()
+    assert_same_rows(job(spark, landing, out), sf0001, sql)
+    assert sorted(os.listdir(f"{out}/checkpoint/commits"))[-1] == "1"
+
+
 def test_upsert_survives_restart(spark, sf0001, scratch_dir, staged_feed):
     landing, arrive_rest = staged_feed
     base = spark.read.parquet(f"{sf0001}/title_ratings.parquet")
