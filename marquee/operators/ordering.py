@@ -176,14 +176,16 @@ def attach_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Sequence[C
 
 
 def running_max_before(per_key: DataFrame, key: str, value: str, out_col: str,
-                       buckets: int = 64) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """For each distinct ``key`` (ascending), max(``value``) over strictly smaller keys.
 
     ``per_key`` has one row per non-NULL key.  As in ``cumulative_by_key``,
     keys are split into ranges from approximate quantiles; each range is
     scanned by its own task and a table with one row per range carries the
-    maxima of the ranges before it.  The smallest key gets NULL.
+    maxima of the ranges before it.  The smallest key gets NULL.  Without
+    ``buckets`` there are as many ranges as shuffle partitions.
     """
+    buckets = buckets or max(2, int(per_key.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keyed = per_key.where(F.col(key).isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
     bounds = keyed.agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
