@@ -5,13 +5,16 @@ A vector's neighbours are proposed by a greedy search for it in the graph built
 so far.  Pruning keeps the nearest one and drops those that are much nearer to
 a kept neighbour than to the vector, which leaves edges in diverse directions.
 A query walks each shard's graph with a beam, and the best of all shards win.
+
+Pruning would cut copies of a vector off from the graph, as they are at no
+distance from each other, so a graph holds one point for each direction.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.vectors import matrix, same_width, search_blocks, spread, usable_vectors
@@ -111,6 +114,19 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges, starts
 
 
+def distinct_directions(vectors: DataFrame, most: int) -> DataFrame:
+    """(id, vector, ids) with one row for each direction: its ``most`` smallest ids and the vector of the first.
+
+    Directions are equal if no component, as a share of the largest one, differs by more than about 1e-9.
+    """
+    largest = F.array_repeat(F.array_max(F.transform("vector", F.abs)), F.size("vector"))
+    direction = F.zip_with("vector", largest, lambda x, top: F.rint(x / top * 2**30).cast("int"))
+    first = Window.partitionBy("direction").orderBy("id")
+    copies = vectors.withColumn("direction", direction).withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= most)
+    return copies.groupBy("direction").agg(
+        F.min("id").alias("id"), F.min_by("vector", "id").alias("vector"), F.sort_array(F.collect_list("id")).alias("ids")).drop("direction")
+
+
 def nearest_neighbours(table: DataFrame, key: str = "vec_id", vector: str = "embedding", every: int = 50, k: int = 5,
                        beam: int = 128, shard_rows: int = 8192, block_rows: int = 2048) -> DataFrame:
     """The k nearest rows by cosine for every row whose id is divisible by ``every``.
@@ -119,23 +135,26 @@ def nearest_neighbours(table: DataFrame, key: str = "vec_id", vector: str = "emb
     precision, ties to the smaller vec_id; fewer rows where there are fewer
     candidates.  Every row is indexed.  A wider ``beam`` finds more of the true
     neighbours and takes longer; shards of up to ``beam`` rows are searched whole.
+    Vectors of one direction are found together, however many there are.
     Zero vectors have no direction and take no part; see ``usable_vectors`` for
     nulls and repeated ids.
     """
     ensure_checkpoint_dir(table.sparkSession)
     whole = usable_vectors(table, key, vector).where(F.exists("vector", lambda x: x != 0))
     asked = whole.where(F.col("id") % every == 0)
-    n_shards, n_blocks = (max(1, -(-rows.count() // size)) for rows, size in ((whole, shard_rows), (asked, block_rows)))
+    # A query may be one of the copies itself.
+    points = distinct_directions(whole, k + 1).checkpoint()
+    n_shards, n_blocks = (max(1, -(-rows.count() // size)) for rows, size in ((points, shard_rows), (asked, block_rows)))
 
     def index(shard: pa.Table) -> pa.Table:
         edges, starts = build_graph(unit(matrix(shard["vector"])))
         first = np.isin(np.arange(len(edges)), starts)
-        return pa.table({"shard": shard["shard"], "id": shard["id"], "vector": shard["vector"],
+        return pa.table({"shard": shard["shard"], "ids": shard["ids"].cast(pa.list_(pa.int64())), "vector": shard["vector"],
                          "edges": pa.array(edges.astype(np.int32).tolist(), pa.list_(pa.int32())),
                          "place": pa.array(np.arange(len(edges), dtype=np.int32)), "start": first})
 
-    shards = (whole.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")).groupBy("shard")
-              .applyInArrow(index, "shard int, id long, vector array<double>, edges array<int>, place int, start boolean")
+    shards = (points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")).groupBy("shard")
+              .applyInArrow(index, "shard int, ids array<long>, vector array<double>, edges array<int>, place int, start boolean")
               .checkpoint())
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -143,7 +162,10 @@ def nearest_neighbours(table: DataFrame, key: str = "vec_id", vector: str = "emb
         if shard.num_rows and block.num_rows:
             shard = shard.sort_by("place")
             vectors, queries = same_width(matrix(shard["vector"]), matrix(block["vector"]))
-            ids, points = shard["id"].to_numpy(), unit(vectors)
+            points, copies = unit(vectors), shard["ids"].combine_chunks()
+            there = np.arange(k + 1) < copies.value_lengths().to_numpy()[:, None]
+            ids = np.zeros(there.shape, np.int64)
+            ids[there] = copies.flatten().to_numpy()
             edges = np.array(shard["edges"].to_pylist())
             starts = np.flatnonzero(shard["start"].to_numpy())
             for lo in range(0, len(queries), BATCH):
@@ -154,9 +176,11 @@ def nearest_neighbours(table: DataFrame, key: str = "vec_id", vector: str = "emb
                     near = beam_search(points, edges, starts, unit(asked_now), beam)[0][:, :4 * k + 1]
                 exact = (np.matmul(vectors[near], asked_now[:, :, None])[:, :, 0]
                          / (np.linalg.norm(vectors[near], axis=2) * np.linalg.norm(asked_now, axis=1)[:, None]))
-                exact = np.where((near >= 0) & (ids[near] != own[:, None]), exact, -np.inf)
-                best = np.lexsort((ids[near], -exact), axis=1)[:, :k]
-                parts.append((np.repeat(own, best.shape[1]), np.take_along_axis(ids[near], best, 1).ravel(),
+                real = (near >= 0)[:, :, None] & there[near] & (ids[near] != own[:, None, None])
+                exact = np.where(real, exact[:, :, None], -np.inf).reshape(len(own), -1)
+                found = ids[near].reshape(len(own), -1)
+                best = np.lexsort((found, -exact), axis=1)[:, :k]
+                parts.append((np.repeat(own, best.shape[1]), np.take_along_axis(found, best, 1).ravel(),
                               np.take_along_axis(exact, best, 1).ravel()))
         query, found, score = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0),) * 3
         real = np.isfinite(score)

@@ -51,6 +51,27 @@ def test_nearest_neighbours_recall(spark):
     assert [tuple(r)[:3] for r in nearest_neighbours(small).collect()] == [(50, 1, 1)]
 
 
+def test_nearest_neighbours_among_copies(spark):
+    points = np.random.default_rng(4).normal(size=(3000, 16))
+    # A third are copies of 50 vectors, every other one of another length.
+    for i in range(0, 3000, 3):
+        points[i] = points[3 * (i // 3 % 50) + 1] * (1 + i % 2 * 0.7)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    got = {}
+    for r in sorted(nearest_neighbours(table, shard_rows=1000).collect()):
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    hits = 0
+    for q in range(0, 3000, 50):
+        cosines = (unit @ unit[q]).round(12)
+        cosines[q] = -2
+        best = np.lexsort((np.arange(3000), -cosines))[:5].tolist()
+        hits += len(set(got[q]) & set(best))
+        if cosines[best[-1]] == 1:
+            assert got[q] == best
+    assert hits >= 0.95 * 5 * 60
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     def day(n):
         return datetime(2025, 1, n)
