@@ -1,11 +1,12 @@
 """Near-duplicate texts by a chosen-path set similarity join.
 
 A text is the set of its word shingles, and similar means a Jaccard similarity
-of at least a given percentage.  In each of several trees documents branch by
-minwise tokens: those that agree on the first chosen token share a node, nodes
-that are still large branch again by the next one, and the documents of small
-nodes are compared exhaustively.  A similar pair agrees on a token as often as
-it is similar, so some tree keeps it together.
+of at least a given percentage.  In each of several trees documents that agree
+on a chosen minwise token share a node, and the documents of small nodes are
+compared exhaustively.  Documents of large nodes go on to further trees, whose
+nodes agree on a path of two tokens, then three and four.  A similar pair agrees
+on a token as often as it is similar.  Longer paths keep it together less often,
+so there are more trees of them, and some tree of each length does.
 
 Minwise tokens only propose clusters.  Links are then confirmed on the full
 sets of the cluster's texts.
@@ -14,6 +15,8 @@ sets of the cluster's texts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,13 @@ from marquee.llm.words import WORD_BASE, run_hashes, word_hashes
 from marquee.operators.components import connected_components
 from marquee.session import ensure_checkpoint_dir
 
-TOKENS = 40
+TOKENS = 64
 MULTIPLIERS = np.random.default_rng(3).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-TREES = 10
+# Chance that all trees of one length, or the comparison of tokens, miss a pair at the threshold.
+MISSED = 1e-7
 DEPTH = 4
+# Paths that would need more trees than this aren't followed; their documents are passed on whole.
+MOST_TREES = 100
 # Documents of a node that are compared exhaustively.
 NODE_ROWS = 2000
 # Rows and shingles that one task gets at a time.
@@ -108,34 +114,57 @@ def pairs_table(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) ->
     return pa.table({"a": ids[a], "b": ids[b]})
 
 
+def agreeing(share: float) -> np.ndarray:
+    """Chance of each number of equal tokens, from none to all, for a pair that is similar to this share."""
+    return np.array([comb(TOKENS, n) * share**n * (1 - share)**(TOKENS - n) for n in range(TOKENS + 1)])
+
+
+def chosen_paths(share: float) -> list[np.ndarray]:
+    """For each length the paths of its trees, as places of tokens.
+
+    There are as many as keep a pair at the threshold together in one of them, but for a chance of MISSED.
+    """
+    draw, chosen = np.random.default_rng(5), []
+    for length in range(1, DEPTH + 1):
+        # Trees share tokens, so their chances are only independent for a given number of equal ones.
+        apart = 1 - np.array([comb(n, length) for n in range(TOKENS + 1)]) / comb(TOKENS, length)
+        trees = next((n for n in range(1, MOST_TREES) if agreeing(share) @ apart**n <= MISSED), MOST_TREES)
+        if trees == MOST_TREES and chosen:
+            break
+        # Every token is used once before one is used again.
+        a_round = TOKENS // length
+        rounds = [draw.permutation(TOKENS)[:a_round * length].reshape(a_round, length) for _ in range(-(-trees // a_round))]
+        chosen.append(np.concatenate(rounds)[:trees])
+    return chosen
+
+
 def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b) links whose clusters hold every pair of documents that may be similar."""
     share = percent / 100
-    # 4.3 standard deviations below the share of equal tokens that a pair at the threshold has.
-    least = share - 4.3 * (share * (1 - share) / TOKENS) ** 0.5
-    chosen = np.random.default_rng(5).permuted(np.tile(np.arange(TOKENS), (TREES, 1)), axis=1)[:, :DEPTH]
-    trees = F.array(*(F.struct(*(F.xxhash64(F.lit(tree), *(F.col("tokens")[int(i)] for i in path[:level + 1])).alias(f"level{level}")
-                                 for level in range(DEPTH))) for tree, path in enumerate(chosen)))
-    paths = sets.select("id", F.explode(trees).alias("path")).select("id", "path.*").withColumn("node", F.col("level0"))
-    for level in range(1, DEPTH + 1):
+    least = int(np.searchsorted(np.cumsum(agreeing(share)), MISSED))
+    going, small, placed = sets.select("id", "tokens"), [], 0
+    for chosen in chosen_paths(share):
+        nodes = F.array(*(F.xxhash64(F.lit(tree), *(F.col("tokens")[int(i)] for i in path)) for tree, path in enumerate(chosen)))
+        paths = going.select("id", F.explode(nodes).alias("node"))
+        placed += going.count() * len(chosen)
+        shared = paths.groupBy("node").count().where(F.col("count").between(2, NODE_ROWS)).select("node")
+        small.append(paths.join(shared, "node").select("id", "node"))
         large = paths.groupBy("node").agg(F.count("*").alias("rows"), F.min("id").alias("first")).where(F.col("rows") > NODE_ROWS).checkpoint()
         if not large.count():
             break
-        if level < DEPTH:
-            paths = (paths.join(large.select("node", "rows"), "node", "left")
-                     .withColumn("node", F.when(F.col("rows").isNull(), F.col("node")).otherwise(F.col(f"level{level}"))).drop("rows"))
+        # Both documents of a pair that meets in a large node are in it, so both go on.
+        going = going.join(paths.join(large, "node").select("id").distinct(), "id").checkpoint()
     # Nodes that stay large are passed on whole, uncompared.
     uncompared = paths.join(large, "node").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    shared = paths.groupBy("node").count().where(F.col("count").between(2, NODE_ROWS)).select("node")
-    small = paths.select("id", "node").join(shared, "node").join(sets.select("id", "tokens"), "id")
-    tasks = sets.count() * TREES // TASK_ROWS + 1
+    small = reduce(DataFrame.unionByName, small).join(sets.select("id", "tokens"), "id")
+    tasks = placed // TASK_ROWS + 1
 
     def compare(rows: pa.Table) -> pa.Table:
         ids, found = rows["id"].to_numpy(), []
         tokens = rows["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
         for own in runs(rows["node"].to_numpy()):
             these = tokens[own]
-            root = linked(len(own), lambda i, others: (these[others] == these[i]).mean(1) >= least)
+            root = linked(len(own), lambda i, others: (these[others] == these[i]).sum(1) >= least)
             found.append((own, own[root]))
         return pairs_table(ids, found)
 
@@ -194,8 +223,10 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
 
     Null and wordless texts have an empty set and are linked with nothing.
     Rows that share a key share a class.  An empty table gives an empty result.
-    Equal sets are compared once, so exact copies cost nothing more.  A pair at
-    the threshold is missed by all trees with a chance of about 1 in 10^7.
+    Equal sets are compared once, so exact copies cost nothing more.  For a
+    ``percent`` of 50 or more, a pair at the threshold is missed with a chance of
+    about 2 in 10^7, and 5 in 10^7 if thousands of documents share what it has in
+    common, whatever the size of the table.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)

@@ -78,6 +78,16 @@ def test_large_nodes_and_clusters_lose_no_link(documents, monkeypatch):
     assert {tuple(r) for r in near_copies.near_copies(documents).collect()} == whole
 
 
+def test_pairs_at_the_threshold_are_found_in_large_nodes(spark, monkeypatch):
+    # Every node with a pair counts as large, so all pairs go through the longest paths.
+    monkeypatch.setattr(near_copies, "NODE_ROWS", 1)
+    rows = [(2 * pair + side, " ".join([*(f"p{pair}x{i}" for i in range(89)), *(f"p{pair}s{side}x{i}" for i in range(11))]))
+            for pair in range(1000) for side in (0, 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copies.near_copies(table, shingle=1, percent=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: words of their own syllables.
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ber", "ein"], "cc": ["eau", "oi", "que", "ent"]}
