@@ -9,6 +9,7 @@ import regex
 # The split pattern that belongs to the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(SPLIT_PATTERN)
+SPACE_RUN = regex.compile(r"\s\s")
 
 # Symbol ids must stay below this many bits; public vocabularies have 17 or 18.
 ID_BITS = 21
@@ -18,10 +19,10 @@ def independent_chunks(text: str) -> list[str]:
     """Cut a text into strings whose pieces don't depend on their neighbours.
 
     No piece reaches over a single space or line break, so a text without runs
-    of them is cut there, which keeps the distinct strings few and worth
+    of white space of any kind is cut there, which keeps the distinct strings few and worth
     remembering.  Any other text is cut into its pieces.
     """
-    if "  " in text or " \n" in text or "\n " in text or "\n\n" in text or "\0" in text:
+    if "\0" in text or SPACE_RUN.search(text):
         return SPLIT.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 

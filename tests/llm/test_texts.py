@@ -4,7 +4,9 @@ import base64
 import os
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +53,18 @@ def test_encoding_equals_the_library_and_decodes(spark, documents, texts, tokeni
     assert {r["doc_id"]: bytes(r["back"]).decode() for r in got} == {i: t or "" for i, t in texts}
 
 
+def test_white_space_of_all_kinds_is_split_as_in_the_libraries(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = byte_bpe.Encoder(file.read())
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), "rb") as file:
+        counter = token_count.PieceCounter(file.read())
+    library = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    coding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    texts = ["foo\n\u00a0\nbar", *map("".join, product(["a", ".", " ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\x85", "\x1c"], repeat=4))]
+    assert [np.frombuffer(x, np.int32).tolist() for x in encoder.encode(texts)] == coding.encode_ordinary_batch(texts)
+    assert [counter.count(t) for t in texts] == [len(x.ids) for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(documents, texts):
     for shingle, percent in ((3, 85), (5, 80)):
         sets = {}
