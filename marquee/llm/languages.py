@@ -90,16 +90,20 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                     sample_rows: int = 20_000) -> dict[str, list[float]]:
-    """Prototype of each language from about ``sample_rows`` labelled rows, chosen by a hash of ``key``.
+    """Prototype of each language from its labelled rows.
 
+    Of a language with more than ``sample_rows`` rows about so many are taken,
+    chosen by a hash; a rarer one is learned from all its rows.
     Rows whose text or language is null teach nothing.  The result has one
     vector for each language, so it is small and travels with the predictions.
     """
     bound_batches(labelled.sparkSession)
     labelled = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("key", F.lit("learn")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    shares = labelled.groupBy("lang").agg((F.lit(sample_rows) / F.count("*")).alias("share"))
+    # The text tells rows apart that share a key.
+    draw = F.pmod(F.xxhash64("key", "text", F.lit("learn")), F.lit(1 << 30)) / (1 << 30)
+    chosen = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

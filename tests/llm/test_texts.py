@@ -102,6 +102,13 @@ def test_pairs_at_the_threshold_are_found_in_large_nodes(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up languages of one word each.
+    rows = [(i, f"kato mira {i}", "aa") for i in range(2000)] + [(2000, "schung berein", "bb"), (None, "eauoi quent", "cc")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(languages.learn_languages(table, sample_rows=20)) == {"aa", "bb", "cc"}
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: words of their own syllables.
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ber", "ein"], "cc": ["eau", "oi", "que", "ent"]}
