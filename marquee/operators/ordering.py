@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import ensure_checkpoint_dir, stored
 
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -161,10 +161,10 @@ def attach_group_aggregates(df: DataFrame, keys: Sequence[str], aggs: Sequence[C
     The group table is aggregated with map-side combining and joined back
     null-safely (a NULL key is a group, as in a window).  A window keyed by a
     column with few values would send each whole group to one task; here the
-    small group table is broadcast by adaptive execution once its measured
-    size is known, and the row side is never shuffled.
+    group table is stored first, so that Spark knows its size: a small one is
+    broadcast and the rows are never shuffled.
     """
-    grouped = df.groupBy(*keys).agg(*aggs)
+    grouped = stored(df.groupBy(*keys).agg(*aggs), "groups")
     renamed = grouped.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
                              *[c for c in grouped.columns if c not in keys])
     cond = None

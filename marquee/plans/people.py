@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.lists import entries, entry_count, has_entry
 from marquee.operators.ordering import top_k
 from marquee.plans.common import mean_or_null
+from marquee.session import stored
 
 PEOPLE_COLUMNS = ["nconst", "primary_name", "birth_year", "death_year", "primary_profession",
                   "known_for_titles"]
@@ -87,20 +88,28 @@ def actors_top_rated(names: DataFrame, ratings: DataFrame, k: int | None = 15,
 def profession_youngest_rank(names: DataFrame, limit: int | None = 10) -> DataFrame:
     """Dense rank of people by birth year, youngest first, within each profession.
 
-    Ranks come from the distinct (profession, birth year) pairs, a small
-    table, and are joined back, so a common profession never lands whole on
-    one task.
+    With a ``limit``, the rows to show are picked first and only their ranks
+    are computed, from the birth years of their own professions.
     """
     rows = (names.where(F.col("birth_year").isNotNull() & F.col("primary_name").isNotNull()
                         & F.col("primary_profession").isNotNull())
             .select(F.explode(entries("primary_profession")).alias("profession"),
                     "primary_name", "birth_year"))
-    pairs = rows.select("profession", "birth_year").distinct()
-    w = Window.partitionBy("profession").orderBy(F.col("birth_year").desc())
-    ranks = pairs.withColumn("rank", F.dense_rank().over(w).cast("int"))
-    ranked = rows.join(ranks, ["profession", "birth_year"]).select(
-        "profession", "primary_name", "birth_year", "rank")
-    return top_k(ranked, [F.col("profession"), F.col("rank"), F.col("primary_name")], limit)
+    if limit is None:
+        pairs = rows.select("profession", "birth_year").distinct()
+        w = Window.partitionBy("profession").orderBy(F.col("birth_year").desc())
+        ranks = stored(pairs.withColumn("rank", F.dense_rank().over(w).cast("int")), "ranks")
+        return rows.join(ranks, ["profession", "birth_year"]).select(
+            "profession", "primary_name", "birth_year", "rank")
+    chosen = top_k(rows, [F.col("profession"), F.col("birth_year").desc(), F.col("primary_name")], limit)
+    # ``shown`` holds at most ``limit`` rows
+    shown = F.broadcast(chosen.select(F.col("profession").alias("of"), F.col("birth_year").alias("year")).distinct())
+    younger = (rows.join(shown, (F.col("profession") == F.col("of")) & (F.col("birth_year") > F.col("year")))
+               .groupBy("of", "year").agg(F.count_distinct("birth_year").alias("younger")))
+    return (chosen.join(F.broadcast(younger), (F.col("profession") == F.col("of")) & (F.col("birth_year") == F.col("year")), "left")
+            .select("profession", "primary_name", "birth_year",
+                    (F.coalesce("younger", F.lit(0)) + 1).cast("int").alias("rank"))
+            .orderBy("profession", "rank", "primary_name"))
 
 
 def title_oldest_rank(names: DataFrame, limit: int | None = 10) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes (a side is broadcast only when its
@@ -87,3 +87,15 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a fresh folder and read it back.
+
+    This cuts lineage, and Spark knows the size of files before it plans: a join
+    with a small stored table is a broadcast join from the start, and with a
+    large one a shuffle join.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
