@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_bpe, exact_search, languages, mixture, near_copies, private_data, repeats,
-                         token_count, vector_graph)
+from marquee.llm import (byte_bpe, exact_search, languages, line_copies, manifest, mixture, near_copies, private_data,
+                         repeats, token_count, vector_graph)
 from marquee.sources.catalogue import table_path
 
 TOKEN_LIMIT = 512
@@ -102,3 +102,20 @@ def document_repeats_removed(spark: SparkSession, root: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents whose three-word shingles are 85 percent alike."""
     return near_copies.near_copies(documents_table(spark, root), shingle=3, percent=85)
+
+
+def document_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the long lines that at least five documents share, but for the last of these."""
+    kept = line_copies.remove_shared_lines(documents_table(spark, root))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"), "keep")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Proofs that documents are unchanged, tried on a third of them with the text in lower case."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", line_copies.UPPER, line_copies.LOWER)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.digest([*map(F.col, fields[:-1]), lower]))
+    proved = manifest.manifest(documents_table(spark, root), fields, altered=altered)
+    return (proved.withColumn("folded_root", manifest.root_of(F.coalesce("altered", "leaf"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path.siblings", ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
