@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (byte_bpe, exact_search, languages, line_copies, manifest, mixture, near_copies, private_data,
-                         repeats, token_count, vector_graph)
+from marquee.llm import (byte_bpe, collocations, exact_search, languages, line_copies, manifest, mixture, near_copies,
+                         private_data, repeats, token_count, vector_graph)
 from marquee.sources.catalogue import table_path
 
 TOKEN_LIMIT = 512
@@ -119,3 +119,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     return (proved.withColumn("folded_root", manifest.root_of(F.coalesce("altered", "leaf"), F.col("path")))
             .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path.siblings", ""), 256).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    return collocations.collocations(documents_table(spark, root))
