@@ -52,12 +52,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(documents: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id",
                 weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                odds: str | None = None, seed: int = 7, bin_rows: int = 20_000) -> DataFrame:
+                odds: str | None = None, also: Sequence[str] = (), seed: int = 7, bin_rows: int = 20_000) -> DataFrame:
     """How many copies of each document the mix takes.
 
     Returns key, source, size (words), source_size, target and copies for every
-    row.  ``odds`` names a column of positive factors of the inclusion odds (of
-    quality, say); without it all documents of a source are equally likely.
+    row, and the columns named by ``also``.  ``odds`` names a column of positive
+    factors of the inclusion odds (of quality, say).  Without it they are the
+    square root of the size, as longer documents teach more context: one with
+    four times the words has twice the odds of being in the sample.
     Each source misses its target by at most about half a document.
 
     A null source is a source of its own, and a null or empty text has size 0.
@@ -71,14 +73,15 @@ def mix_sources(documents: DataFrame, source: str = "source", text: str = "text"
     """
     ensure_checkpoint_dir(documents.sparkSession)
     random = (F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
-    factor = F.coalesce(F.col(odds).cast("double"), F.lit(1.0)) if odds else F.lit(1.0)
+    factor = F.coalesce(F.col(odds).cast("double"), F.lit(1.0)) if odds else F.sqrt(F.greatest("size", F.lit(1)))
     rows = (documents
             .select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-                    random.alias("random"), factor.alias("factor"))
+                    random.alias("random"), *([F.col(odds)] if odds else []), *also)
+            .withColumn("factor", factor)
             # odds of the draw over the odds of inclusion, mapped to 0..1; the source's own
             # inclusion odds are the same factor for all its documents and leave the order as it is
             .withColumn("rank", F.col("random") / (F.col("random") + (1 - F.col("random")) * F.col("factor")))
-            .select("key", "source", "size", "rank").checkpoint())
+            .select("key", "source", "size", "rank", *also).checkpoint())
     bins = max(1, rows.count() // bin_rows)
     rows = rows.withColumn("bin", F.least(F.floor(F.col("rank") * bins), F.lit(bins - 1)))
 
@@ -102,4 +105,5 @@ def mix_sources(documents: DataFrame, source: str = "source", text: str = "text"
             .withColumn("drawn", (F.col("bin") < F.col("end.bin")).cast("int")))
     return rest.unionByName(last).select(
         F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-        (F.col("whole") + F.col("drawn")).cast("int").alias("copies"))
+        # texts without words fit in even where nothing is left to take
+        F.least(F.col("whole") + F.col("drawn"), F.lit(int(most))).cast("int").alias("copies"), *also)

@@ -176,8 +176,9 @@ def proposed_links(sets: DataFrame, percent: int) -> DataFrame:
 def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(a, b) links that connect exactly the documents of each cluster that similar pairs connect.
 
-    A cluster with more shingles than a task takes is cut into parts, and every
-    two parts meet in a task of their own, so no pair is left out.
+    ``clusters`` names the text of each set by its key and hash.  A cluster with
+    more shingles than a task takes is cut into parts, and every two parts meet
+    in a task of their own, so no pair is left out.
     """
     sizes = clusters.groupBy("component").agg(F.sum("n").alias("shingles"))
     total = sizes.agg(F.sum("shingles")).first()[0] or 0
@@ -186,7 +187,7 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, percent
     dealt = (clusters.join(sizes, "component").withColumn("parts", parts).withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("meeting", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")))
-             .select("id", "meeting", F.pmod("meeting", F.lit(tasks)).alias("task")))
+             .select("id", "key", "copy", "meeting", F.pmod("meeting", F.lit(tasks)).alias("task")))
 
     def confirm(rows: pa.Table) -> pa.Table:
         ids, found = rows["id"].to_numpy(), []
@@ -209,7 +210,11 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, percent
             found.append((own, own[linked(len(own), similar)]))
         return pairs_table(ids, found)
 
-    return dealt.join(texts, "id").groupBy("task").applyInArrow(confirm, "a long, b long").where(F.col("a") != F.col("b"))
+    wanted = F.col("key").eqNullSafe(F.col("text_key")) & (F.col("copy") == F.col("text_copy"))
+    # Repeated rows hold the same text under the same key; one of them is enough.
+    once = (dealt.join(texts, wanted).groupBy("text_key", "text_copy", "id", "meeting", "task").agg(F.first("text").alias("text"))
+            .select("id", "meeting", "task", "text"))
+    return once.groupBy("task").applyInArrow(confirm, "a long, b long").where(F.col("a") != F.col("b"))
 
 
 def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -221,8 +226,9 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     ``percent`` or more.  Returns key, n_shingles, component_id (the smallest
     key reachable over links) and kept (whether that is the row's own key).
 
-    Null and wordless texts have an empty set and are linked with nothing.
-    Rows that share a key share a class.  An empty table gives an empty result.
+    Null and wordless texts have an empty set and are linked with nothing.  Rows
+    that share a key keep the classes of their own texts, and a null key is larger
+    than any other.  An empty table gives an empty result.
     Equal sets are compared once, so exact copies cost nothing more.  For a
     ``percent`` of 50 or more, a pair at the threshold is missed with a chance of
     about 2 in 10^7, and 5 in 10^7 if thousands of documents share what it has in
@@ -230,17 +236,20 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     ensure_checkpoint_dir(documents.sparkSession)
     bound_batches(documents.sparkSession)
-    rows = (documents.select(F.col(key).alias("key"), sketches(F.col(text), shingle).alias("set"))
-            .select("key", "set.*").checkpoint())
+    texts = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
+    rows = texts.select("key", "copy", sketches(F.col("text"), shingle).alias("set")).select("key", "copy", "set.*").checkpoint()
     same = ["n", "print_a", "print_b"]
-    sets = rows.where(F.col("n") > 0).groupBy(*same, "tokens").agg(F.min("key").alias("id")).checkpoint()
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "copy")).alias("first")
+    sets = (rows.where(F.col("n") > 0).groupBy(*same, "tokens").agg(first)
+            .select(F.monotonically_increasing_id().alias("id"), *same, "tokens", "first.key", "first.copy").checkpoint())
     clusters = connected_components(proposed_links(sets, percent), "a", "b")
-    clusters = clusters.join(sets.select("id", "n"), clusters["node"] == sets["id"]).select("id", "component", "n")
-    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    clusters = clusters.join(sets, clusters["node"] == sets["id"]).select("id", "component", "n", "key", "copy")
+    texts = texts.select(F.col("key").alias("text_key"), F.col("copy").alias("text_copy"), "text")
     classes = connected_components(confirmed_links(texts, clusters, shingle, percent), "a", "b")
-    named = (sets.join(classes, sets["id"] == classes["node"], "left")
-             .select(*same, F.coalesce("component", "id").alias("component_id")))
+    classed = sets.join(classes, sets["id"] == classes["node"], "left").withColumn("component", F.coalesce("component", "id"))
+    named = classed.groupBy("component").agg(F.min("key").alias("component_id"))
+    named = classed.join(named, "component").select(*same, "component_id")
     return (rows.select("key", *same).join(named, same, "left")
-            .withColumn("component_id", F.coalesce("component_id", "key"))
+            .withColumn("component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")))
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id",
                     F.col("key").eqNullSafe(F.col("component_id")).alias("kept")))

@@ -85,6 +85,19 @@ def test_near_copies_equal_a_comparison_of_all_pairs(documents, texts):
     assert near_copies.near_copies(documents.limit(0)).count() == 0
 
 
+def test_near_copies_of_missing_and_repeated_keys(spark):
+    # Made up for the test: keys that several texts share, some without words.
+    a, b = (" ".join(f"{name}{i}" for i in range(50)) for name in "ab")
+    rows = [(1, ""), (1, a), (1, None), (2, a + " more"), (2, ""), (None, a), (None, b), (3, b), (3, a), (None, None), (3, b), (4, "")]
+    for _ in range(3):
+        rows = rows[4:] + rows[:4]
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        got = Counter(map(tuple, near_copies.near_copies(table).collect()))
+        none = {(i, 0, i, True): n for i, n in ((1, 2), (2, 1), (None, 1), (4, 1))}
+        assert got == Counter(none | {(1, 46, 1, True): 1, (2, 47, 1, False): 1, (None, 46, 1, False): 1, (3, 46, 1, False): 1,
+                                      (None, 46, 3, False): 1, (3, 46, 3, True): 2})
+
+
 def test_large_nodes_and_clusters_lose_no_link(documents, monkeypatch):
     whole = {tuple(r) for r in near_copies.near_copies(documents).collect()}
     monkeypatch.setattr(near_copies, "NODE_ROWS", 3)
@@ -140,6 +153,22 @@ def test_mixture_meets_its_targets(documents, texts):
     assert mixture.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mixture_prefers_documents_by_their_odds(spark):
+    # 400 texts of 4 words and 400 of 16; the square root of the size gives the long ones twice the odds.
+    rows = [(i, "word " * (4 if i % 2 else 16), "s") for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = Counter()
+    for seed in range(20):
+        for r in mixture.mix_sources(table, share=0.5, seed=seed).collect():
+            assert r["copies"] in (0, 1)
+            drawn[r["size"]] += r["copies"]
+    odds = {size: n / (20 * 400 - n) for size, n in drawn.items()}
+    assert abs(odds[16] / odds[4] - 2) < 0.2
+    # A source that is taken twice whole has nothing left for texts without words.
+    empty = spark.createDataFrame([(i, "" if i % 2 else "a b", "s") for i in range(50)], table.schema)
+    assert {r["copies"] for r in mixture.mix_sources(empty, share=2.0).collect()} <= {2}
+
+
 def test_private_data_is_found_and_learned(spark):
     # All addresses and numbers are made up for the test.
     rows = [(i, f"some words, e-mail: user{i}@example.com and more") for i in range(20)]
