@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns the documents it
 keeps, with the columns it got; the last one returns token ids.  ``run`` writes
 each stage's result to shared storage and reads it back for the next.
+
+Ids may be missing or repeated: stages tell rows apart by numbers of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +16,11 @@ from marquee.llm import byte_bpe, jobs, languages, mixture, near_copies, private
 from marquee.session import fresh_folder
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, ``_row``.  A table read from files gives a row the same one every time."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language at all, and name the language where it's missing.
 
@@ -28,27 +35,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    kept = near_copies.near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first document of each class of near copies."""
+    docs = numbered(docs)
+    kept = near_copies.near_copies(docs, key="_row").where("kept").select("_row")
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    found = private_data.find_private_data(docs).select("doc_id", F.concat("spans", "learned").alias("_spans"))
+    columns, docs = docs.columns, numbered(docs)
+    found = private_data.find_private_data(docs, key="_row").select("_row", F.concat("spans", "learned").alias("_spans"))
     # Most documents have none, and their texts needn't pass through Python.
     found = found.where(F.size("_spans") > 0)
-    joined = docs.join(found, "doc_id", "left")
+    joined = docs.join(found, "_row", "left")
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(private_data.redact(F.col("text"), F.col("_spans")))
     return (joined.withColumn("text", clean).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+            .select(*columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and drop documents so that each source has its share of the words."""
-    copies = mixture.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    columns, docs = docs.columns, numbered(docs)
+    # The draw depends on the id, so that it doesn't change with the order of the rows.
+    copies = mixture.mix_sources(docs, also=["_row"]).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return (docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(*columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
