@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (aliases, approximate, catalogue, changes, credits, crew, episodes, learning, network,
-                           people, profiling, quality, ratings, reports, snapshots, titles)
+                           people, profiling, quality, ratings, reports, search, snapshots, titles)
 from marquee.session import fresh_folder
 from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table
 from marquee.sources.sinks import read_text_file, report_csv_round_trip, write_scalar_report
@@ -434,6 +434,14 @@ def title_cast_similarity(spark: SparkSession, root: str) -> DataFrame:
     return network.title_cast_similarity(_t(spark, root, "title_principals"))
 
 
+def collaboration_triangles(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_triangles(_t(spark, root, "title_principals"))
+
+
+def collaboration_cores(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_cores(_t(spark, root, "title_principals"))
+
+
 # models
 def rating_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     run = out or fresh_folder(spark, "rating_regression")
@@ -477,3 +485,19 @@ def title_rating_history(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_folder(spark, "title_rating_history")
     snapshots.title_rating_history(_t(spark, root, "rating_snapshots")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# search
+def title_search_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """Best matches for the titles whose ids have vanished since the earlier dump."""
+    basics = _t(spark, root, "title_basics")
+    index = search.search_blocks(aliases.title_name_index(basics, _t(spark, root, "title_akas")))
+    return search.title_search_ranked(index, search.vanished_titles(basics, _t(spark, root, "title_basics_earlier")))
+
+
+def title_typo_matches(spark: SparkSession, root: str) -> DataFrame:
+    return search.title_typo_matches(aliases.title_name_index(_t(spark, root, "title_basics"), _t(spark, root, "title_akas")))
+
+
+def title_prefix_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return search.title_prefix_suggestions(_t(spark, root, "title_basics"), _t(spark, root, "title_ratings"))

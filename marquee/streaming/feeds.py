@@ -49,18 +49,21 @@ def _new_rows(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """The distinct rows of a micro-batch that no earlier one brought.
 
     They are written to ``out_dir/rows`` by batch and day of ``loaded_at`` and
-    read back, so a replayed batch finds what it found the first time.
+    read back, so a replayed batch finds what it found the first time.  A batch
+    reads only the days it holds.  Its rows are dealt by day before they are
+    written, a large day to several tasks, so there are about as many files as days.
     """
     spark, rows = batch.sparkSession, f"{out_dir}/rows"
     fresh = batch.select(*FEED_COLUMNS).distinct().withColumn("loaded_day", F.to_date("loaded_at"))
     if _is_dir(spark, rows):
-        first, last = fresh.agg(F.min("loaded_day"), F.max("loaded_day")).first()
+        # One date for each day of the batch.
+        days = [r["loaded_day"] for r in batch.select(F.to_date("loaded_at").alias("loaded_day")).distinct().collect()]
         earlier = (spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(rows)
-                   .where((F.col("batch_id") < batch_id) & F.col("loaded_day").between(F.lit(first), F.lit(last)))
+                   .where((F.col("batch_id") < batch_id) & F.col("loaded_day").isin(days))
                    .select(*[F.col(c).alias(f"_{c}") for c in FEED_COLUMNS]))
         same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FEED_COLUMNS))
         fresh = fresh.join(earlier, same, "left_anti")
-    fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{rows}/batch_id={batch_id}")
+    fresh.hint("rebalance", F.col("loaded_day")).write.mode("overwrite").partitionBy("loaded_day").parquet(f"{rows}/batch_id={batch_id}")
     return spark.read.schema(SCHEMAS["rating_snapshots"]).parquet(f"{rows}/batch_id={batch_id}").select(*FEED_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from marquee import jobs
 from marquee.functions.text import normalized
 from marquee.operators.graph import weighted_pagerank
 from marquee.plans import catalogue, learning, network
-from tests.oracle import duckdb_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 
 def _edges(tables_dir):
@@ -69,6 +69,25 @@ def test_hops_match_breadth_first_search(spark, sf001):
     assert got == dist
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_triangles_equal_the_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same_rows(jobs.collaboration_triangles(spark, folder), folder, network.COLLABORATION_TRIANGLES_SQL)
+
+
+def test_cores_equal_peeling_the_graph(spark, sf0001):
+    _, adj = _people_graph(_edges(sf0001))
+    left, expected, k = {p: set(qs) for p, qs in adj.items()}, {}, 0
+    while left:
+        loosest = min(left, key=lambda p: len(left[p]))
+        k = max(k, len(left[loosest]))
+        expected[loosest] = k
+        for other in left.pop(loosest):
+            left[other].discard(loosest)
+    got = {r.nconst: r.core for r in jobs.collaboration_cores(spark, sf0001).collect()}
+    assert got == expected
+
+
 def test_unknown_source_is_alone(spark, sf0001):
     pr = spark.read.parquet(f"{sf0001}/title_principals.parquet")
     got = [tuple(r) for r in network.degrees_of_separation(pr, "nm_not_credited").collect()]

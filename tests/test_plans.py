@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.plans import crew, episodes, ratings, snapshots
+from marquee.plans import crew, episodes, people, ratings, snapshots
 from marquee.sources.catalogue import load_table
 from tests.oracle import canonical
 
@@ -128,3 +128,23 @@ def test_same_answer_under_other_partitioning(spark, sf001, layout):
     ]
     for build in pairs:
         assert canonical(build(shaped).collect()) == canonical(build(base).collect())
+
+
+def test_rows_are_not_shuffled_to_meet_their_group(spark, sf001):
+    """With a limit that only the table of groups stays under, no exchange holds the titles."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        bounds = jobs.title_type_year_bounds(spark, sf001)
+        bounds.collect()
+        final = bounds._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in final and "hashpartitioning" not in final
+
+
+def test_all_ranks_of_a_profession_agree_with_those_shown(spark, sf001):
+    names = load_table(spark, sf001, "name_basics")
+    every = people.profession_youngest_rank(names, limit=None)
+    order = ["profession", "rank", "primary_name"]
+    assert people.profession_youngest_rank(names, limit=50).collect() == every.orderBy(*order).limit(50).collect()

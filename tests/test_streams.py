@@ -114,6 +114,13 @@ def test_replayed_batch_does_not_double_count(spark, sf0001, scratch_dir, staged
     assert first == again
 
 
+def test_a_batch_writes_about_one_file_for_each_day(spark, sf0001, scratch_dir):
+    feed = feeds.read_table_stream(spark, sf0001, "rating_snapshots")
+    clean = feeds.stream_dedup(spark, feed, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    days = spark.read.parquet(f"{scratch_dir}/out/rows").select("loaded_day").distinct().count()
+    assert days <= len(clean.inputFiles()) <= days + 4
+
+
 def test_category_counts_survive_restart(spark, sf0001, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     paths = _split_table(sf0001, "title_principals", landing, 3)
