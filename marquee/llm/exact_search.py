@@ -1,14 +1,16 @@
 """Exact top-k inner-product search without random access.
 
-For every component a shard keeps its candidates in a sorted list.  Lists are
-read in step from the end that a query's weight prefers.  What has been read
-and the value each list has come to bound every candidate's score from below
-and above; once few candidates can still reach the k-th lower bound, reading
-stops and only those are scored.
+For every component a shard keeps its candidates in a sorted list.  A query
+reads the lists in step, each from the end that its weight prefers, and adds up
+what it meets.  The value each list has come to bounds what a candidate can
+still gain in the lists where it hasn't been met.  Once few candidates can reach
+the k-th lower bound, reading stops and only those are scored.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,57 +18,59 @@ from pyspark.sql import functions as F
 
 from marquee.llm.vectors import matrix, same_width, search_blocks, spread, usable_vectors
 
-# Part of each list that has been read when bounds are compared.
-DEPTHS = (0.25, 0.6)
+# Parts of each list after which bounds are compared.  Reading on costs less than comparing often.
+DEPTHS = (0.1, 0.25, 0.45, 0.7, 1.0)
+
+
+class SortedLists(NamedTuple):
+    """For each component the rows of a shard in ascending order, and their values."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+
+def sorted_lists(values: np.ndarray) -> SortedLists:
+    rows = np.argsort(values.T, axis=1, kind="stable")
+    return SortedLists(rows, np.take_along_axis(values.T, rows, 1))
 
 
-def read_lists(values: np.ndarray, weights: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query (row of weights) the rows of ``values`` that can be among its k highest scores."""
-    n = len(values)
-    out: list[np.ndarray] = [np.arange(n)] * len(weights)
-    if n <= k:
-        return out
-    up, down = np.maximum(weights, 0), np.minimum(weights, 0)
-    ordered = np.sort(values, axis=0)
-    waiting = np.arange(len(weights))
+def read_lists(lists: SortedLists, weights: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """The rows that can be among a query's k highest products, and the share of the lists read."""
+    width, n = lists.rows.shape
+    if n <= k or not weights.any():
+        return np.arange(n), 0.0
+    # Every list is read from its best end towards its worst.
+    best_last = weights > 0
+    worst = np.where(best_last, lists.values[:, 0], lists.values[:, -1]) * weights
+    total, unread = np.zeros(n), np.ones((n, width))
+    done = 0
     for depth in DEPTHS:
-        at = max(1, int(depth * n))
-        high, low = ordered[n - at], ordered[at - 1]
-        # Unread values lie between the list's far end and the value read last.
-        upper = up[waiting] @ np.maximum(values, high).T + down[waiting] @ np.minimum(values, low).T
-        lower = (up[waiting] @ np.where(values >= high, values, ordered[0]).T
-                 + down[waiting] @ np.where(values <= low, values, ordered[-1]).T)
-        reach = np.partition(lower, n - k, axis=1)[:, n - k]
-        alive = upper >= reach[:, None]
-        settled = alive.sum(1) <= max(4 * k, n // 10)
-        for i in np.flatnonzero(settled):
-            out[waiting[i]] = np.flatnonzero(alive[i])
-        waiting = waiting[~settled]
-        if not len(waiting):
+        end = max(done + 1, round(depth * n))
+        for own, part in ((best_last, slice(n - end, n - done)), (~best_last, slice(done, end))):
+            rows = lists.rows[own, part]
+            total += np.bincount(rows.ravel(), (lists.values[own, part] * weights[own, None]).ravel(), n)
+            unread.ravel()[rows * width + np.flatnonzero(own)[:, None]] = 0
+        done = end
+        # What isn't read lies between the last value read and the list's end.
+        last = np.where(best_last, lists.values[:, n - end], lists.values[:, end - 1]) * weights
+        lower, upper = total[:, None].T + (unread @ np.stack([worst, last], 1)).T
+        alive = upper >= np.partition(lower, n - k)[n - k]
+        if done >= n or alive.sum() <= 4 * k:
             break
-    return out
+    return np.flatnonzero(alive), done / n
 
 
 def top_scores(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, weights: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, candidate, score) of each query's k highest scores; a query isn't its own candidate."""
-    found = []
-    for lo in range(0, len(weights), 256):
-        part = weights[lo:lo + 256]
-        rows = read_lists(values, part, k + 1)  # one more, as the query itself may be among them
-        full = np.flatnonzero([len(r) == len(values) for r in rows])
-        read = dict(zip(full.tolist(), part[full] @ values.T, strict=True))
-        for i, own in enumerate(rows):
-            scores = read[i] if i in read else values[own] @ part[i]
-            other = ids[own] != query_ids[lo + i]
-            own, scores = own[other], scores[other]
-            if len(own) > k:
-                near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
-                own, scores = own[near], scores[near]
-            best = np.lexsort((ids[own], -scores))[:k]
-            found.append((np.full(len(best), query_ids[lo + i]), ids[own[best]], scores[best]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    lists = sorted_lists(values)
+    for query, own_weights in zip(query_ids, weights, strict=True):
+        own, _ = read_lists(lists, own_weights, k + 1)  # one more, as the query itself may be among them
+        own = own[ids[own] != query]
+        scores = values[own] @ own_weights
+        best = np.lexsort((ids[own], -scores))[:k]
+        found.append((np.full(len(best), query), ids[own[best]], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
