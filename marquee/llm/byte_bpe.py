@@ -19,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.llm.pieces import ID_BITS, SPLIT, before_stops, independent_chunks, merge_by_heap
+from marquee.llm.pieces import ID_BITS, MEMORABLE, SPLIT, before_stops, independent_chunks, merge_by_heap
 
-# Encodings remembered per Python worker, about 200 bytes each.
+# Encodings remembered per Python worker, up to 400 bytes each.
 REMEMBERED = 150_000
 # Longer pieces take as many rounds as they have merges, so a heap merges them one by one.
 WIDEST = 256
@@ -143,7 +143,11 @@ class Encoder:
         ids = dict(zip(pieces, self.encode_pieces([p.encode() for p in pieces]), strict=True))
         self.known.update((chunk, b"".join(map(ids.__getitem__, own))) for chunk, own in zip(new, split, strict=True))
         self.known.update((chunk, self.known[stem] + self.known[tail]) for chunk, (stem, tail) in unseen.items())
-        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
+        encoded = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
+        for chunk in {*new, *unseen}:
+            if len(chunk) > MEMORABLE:
+                del self.known[chunk]
+        return encoded
 
 
 @lru_cache(maxsize=2)

@@ -23,6 +23,8 @@ from marquee.llm.batches import bound_batches
 DIMENSIONS = 512
 # Characters whose n-grams are held at a time; longer texts are added up in parts.
 PART = 400_000
+# Different n-grams whose vectors are held at a time: languages with thousands of letters have very many.
+GRAMS = 16_384
 UNKNOWN = "und"
 
 
@@ -60,13 +62,14 @@ def part_vectors(texts: list[str]) -> np.ndarray:
     rows, grams = np.divmod(keys, n**3)
     distinct, own = np.unique(grams, return_inverse=True)
     base = np.stack([letter_vector(int(c)) for c in letters])
-    bound = (np.roll(base, 2, 1)[distinct // n**2] * np.roll(base, 1, 1)[distinct // n % n]
-             * base[distinct % n])
-    ends = np.searchsorted(rows, np.arange(len(texts) + 1))
-    for i in range(len(texts)):
-        for lo in range(ends[i], ends[i + 1], 16_384):
-            at = slice(lo, min(lo + 16_384, ends[i + 1]))
-            vectors[i] += counts[at].astype(np.float32) @ bound[own[at]].astype(np.float32)
+    for first in range(0, len(distinct), GRAMS):
+        some = distinct[first:first + GRAMS]
+        bound = np.roll(base, 2, 1)[some // n**2] * np.roll(base, 1, 1)[some // n % n] * base[some % n]
+        mine = np.flatnonzero((own >= first) & (own < first + GRAMS))
+        ends = np.searchsorted(rows[mine], np.arange(len(texts) + 1))
+        for i in np.flatnonzero(np.diff(ends)):
+            at = mine[ends[i]:ends[i + 1]]
+            vectors[i] += counts[at].astype(np.float32) @ bound[own[at] - first].astype(np.float32)
     return vectors
 
 

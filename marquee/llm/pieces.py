@@ -10,6 +10,11 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(SPLIT_PATTERN)
 SPACE_RUN = regex.compile(r"\s\s")
+# White space and what follows it up to the next white space.
+SPACED = regex.compile(r"\s*\S+|\s+")
+
+# Longer strings seldom occur twice, so their results aren't remembered.
+MEMORABLE = 40
 
 # Symbol ids must stay below this many bits; public vocabularies have 17 or 18.
 ID_BITS = 21
@@ -18,12 +23,12 @@ ID_BITS = 21
 def independent_chunks(text: str) -> list[str]:
     """Cut a text into strings whose pieces don't depend on their neighbours.
 
-    No piece reaches over a single space or line break, so a text without runs
-    of white space of any kind is cut there, which keeps the distinct strings few and worth
-    remembering.  Any other text is cut into its pieces.
+    No piece reaches from other characters into white space after them, so texts
+    are cut there, which keeps the distinct strings few and worth remembering.
+    Without runs of white space, plain replacements do it faster.
     """
     if "\0" in text or SPACE_RUN.search(text):
-        return SPLIT.findall(text)
+        return SPACED.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 

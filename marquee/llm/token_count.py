@@ -17,10 +17,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import bound_batches
-from marquee.llm.pieces import ID_BITS, SPLIT, before_stops, independent_chunks, merge_by_heap
+from marquee.llm.pieces import ID_BITS, MEMORABLE, SPLIT, before_stops, independent_chunks, merge_by_heap
 
-# Counts remembered per Python worker, about 150 bytes each.
-REMEMBERED = 500_000
+# Counts remembered per Python worker before a new generation begins, up to 250 bytes each.
+REMEMBERED = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -41,17 +41,20 @@ class PieceCounter(dict):
         self.pairs = {ids[a] << ID_BITS | ids[b]: rank << ID_BITS | ids[a + b]
                       for rank, (a, b) in enumerate(merges)}
         self.byte_ids = [ids[c] for c in byte_characters()]
+        self.older: dict[str, int] = {}
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
 
     def __missing__(self, chunk: str) -> int:
+        if chunk in self.older:
+            self[chunk] = self.older[chunk]
+            return self[chunk]
         stem, tail = before_stops(chunk)
-        if tail:
-            return self.setdefault(chunk, self[stem] + self[tail])
-        count = 0
-        for piece in SPLIT.findall(chunk):
+        count = self[stem] + self[tail] if tail else 0
+        for piece in () if tail else SPLIT.findall(chunk):
             symbols = [self.byte_ids[b] for b in piece.encode()]
             count += len(symbols) - merge_by_heap(symbols, self.pairs)
-        self[chunk] = count
+        if len(chunk) <= MEMORABLE:
+            self[chunk] = count
         return count
 
     def count(self, text: str | None) -> int:
@@ -59,6 +62,8 @@ class PieceCounter(dict):
         if not text:
             return 0
         if len(self) > REMEMBERED:
+            # What is still in use comes back from the older generation, and the rest goes with it.
+            self.older = dict(self)
             self.clear()
         parts, found = [text], 0
         for special in self.special:
