@@ -13,6 +13,7 @@ two phrases share makes one more candidate, but no wrong count.
 
 from __future__ import annotations
 
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -196,9 +197,10 @@ def collocations(documents: DataFrame, key: str = "doc_id", text: str = "text",
     scored = (cut.withColumn("score", score).groupBy("lang", "phrase", "a")
               .agg(F.min(F.struct("score", "k", "l", "r")).alias("lowest")).select("lang", "phrase", "a", "lowest.*"))
 
-    # The best of each part of a language first, as one language may have most phrases.
+    # The best of each part of a language first, as one language may have most phrases.  With this number
+    # of parts, ranking a part takes about as many rows as ranking what all parts pass on.
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = isqrt(counts.count() // top) + 1
     within = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
     best = scored.withColumn("rank", F.row_number().over(within)).where(F.col("rank") <= top)
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
