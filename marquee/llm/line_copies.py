@@ -141,7 +141,7 @@ def remove_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "
              .where(F.length("own") >= shortest)
              .select("key", "doc", "copy", "line", line_key(F.col("own")).alias("own"))
              .where(F.length("own") >= shortest)
-             .select(F.xxhash64("own").alias("hash"), "key", "doc", "copy", "line"))
+             .select(F.xxhash64("own").alias("hash"), "key", "doc", "copy", "line").checkpoint())  # ranging reads them twice
     order = [F.col("hash"), F.col("key").desc_nulls_last()]
     ranged = (lines.repartitionByRange(*order).sortWithinPartitions(*order)
               .select(F.spark_partition_id().alias("part"), "hash", "doc", "copy", "line").checkpoint())
