@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import with_global_position
-from marquee.session import stored
+from marquee.session import ensure_checkpoint_dir, stored
 
 FAN = 8
 # Levels that one builder adds: blocks of 8^4 nodes, a log of 0.3 MB.
@@ -167,9 +167,11 @@ def manifest(documents: DataFrame, fields: Sequence[str], group: str = "lang", k
     empty result.
     """
     spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Numbering reads the digests twice.
     leaves = documents.select(F.col(group).alias("name"), F.col(key).alias("key"), digest([*map(F.col, fields)]).alias("node"),
-                              *(column.alias(f"own_{name}") for name, column in others.items()))
+                              *(column.alias(f"own_{name}") for name, column in others.items())).checkpoint()
     own = [f"own_{name}" for name in others]
     leaves = with_global_position(leaves, [F.col("name"), F.col("key"), F.col("node")], partitions)
     sizes = leaves.groupBy("name").agg(F.min("_pos").alias("first"), F.count("*").alias("nodes"))
