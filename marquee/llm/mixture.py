@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import ensure_checkpoint_dir, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -96,7 +96,8 @@ def mix_sources(documents: DataFrame, source: str = "source", text: str = "text"
             .where(F.col("before") <= F.col("need"))
             .groupBy("of").agg(F.max_by(F.struct("bin", "before"), "bin").alias("end"),
                                    *(F.first(c).alias(c) for c in ("source_size", "target", "whole", "need"))))
-    known = rows.join(ends, F.col("source").eqNullSafe(F.col("of")))
+    # A row for each source, stored so that Spark knows its size and needn't gather a large source's documents.
+    known = rows.join(stored(ends, "mixture"), F.col("source").eqNullSafe(F.col("of")))
     last = known.where(F.col("bin") == F.col("end.bin"))
     ranked = Window.partitionBy("source").orderBy("rank", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("end.before") + F.coalesce(F.sum("size").over(ranked), F.lit(0)) + F.col("size") / 2
