@@ -400,6 +400,12 @@ def snapshot_hourly_counts(spark: SparkSession, root: str, out: str | None = Non
     return feeds.stream_hourly_counts(spark, feed, f"{run}/out", f"{run}/checkpoint")
 
 
+def vote_surge_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = out or fresh_folder(spark, "vote_surge_alerts")
+    feed = feeds.read_table_stream(spark, root, "rating_snapshots")
+    return feeds.stream_vote_surges(spark, feed, f"{run}/out", f"{run}/checkpoint")
+
+
 def ratings_upsert_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     run = out or fresh_folder(spark, "ratings_upsert_stream")
     feed = feeds.read_table_stream(spark, root, "rating_snapshots")

@@ -245,3 +245,46 @@ SELECT tconst, average_rating, valid_from,
        lead(valid_from) OVER (PARTITION BY tconst ORDER BY valid_from) AS valid_to, observations
 FROM periods
 """
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def vote_surges(feed: DataFrame, jump: float = 1.5) -> DataFrame:
+    """Each time a title's votes rose to more than ``jump`` times their lowest count of the last 24 hours.
+
+    Observations above that limit that follow one another are one surge.  A
+    title's observations are split by day, and a day also gets copies of the
+    day before, so that a title with much of the feed isn't sorted on one task.
+    A surge that lasts for days has the same number of ordinary observations
+    before all of its own, which is how its parts find each other.
+    """
+    # The latest row counts even if it has no votes, which leaves the observation out.
+    winner = F.max_by(F.coalesce("num_votes", F.lit(-1)), "loaded_at").alias("num_votes")
+    seen = (feed.groupBy("tconst", "observed_at").agg(winner).where(F.col("num_votes") >= 0)
+            .withColumn("at", F.unix_micros("observed_at")).withColumn("own_day", F.floor(F.col("at") / DAY_MICROS)))
+    copied = seen.withColumn("day", F.explode(F.array("own_day", F.col("own_day") + 1)))
+    last_day = Window.partitionBy("tconst", "day").orderBy("at").rangeBetween(-DAY_MICROS, 0)
+    judged = (copied.withColumn("base", F.min("num_votes").over(last_day)).where(F.col("day") == F.col("own_day"))
+              .withColumn("high", F.col("num_votes") > jump * F.col("base")))
+    ordinary = F.when(F.col("high"), 0).otherwise(1)
+    days = judged.groupBy("tconst", "day").agg(F.sum(ordinary).alias("of_day"))
+    earlier = Window.partitionBy("tconst").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("tconst", "day", F.coalesce(F.sum("of_day").over(earlier), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("tconst", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    high = judged.withColumn("so_far", F.sum(ordinary).over(within)).where("high").join(days, ["tconst", "day"])
+    return (high.groupBy("tconst", (F.col("earlier") + F.col("so_far")).alias("surge"))
+            .agg(F.min("observed_at").alias("started_at"), F.max("observed_at").alias("ended_at"),
+                 F.min_by("base", "at").alias("base_votes"), F.max("num_votes").alias("top_votes")).drop("surge"))
+
+
+VOTE_SURGES_SQL = """
+WITH seen AS (SELECT tconst, observed_at, arg_max(coalesce(num_votes, -1), loaded_at) AS v FROM rating_snapshots GROUP BY ALL),
+based AS (SELECT *, min(v) OVER (PARTITION BY tconst ORDER BY observed_at
+                                 RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS base FROM seen WHERE v >= 0),
+runs AS (SELECT *, v > 1.5 * base AS high,
+                sum((v <= 1.5 * base)::INT) OVER (PARTITION BY tconst ORDER BY observed_at) AS run FROM based)
+SELECT tconst, min(observed_at) AS started_at, max(observed_at) AS ended_at, arg_min(base, observed_at) AS base_votes,
+       max(v) AS top_votes
+FROM runs WHERE high GROUP BY tconst, run
+"""

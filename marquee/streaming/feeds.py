@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.snapshots import (FEED_COLUMNS, MERGED_COLUMNS, combine_daily_partials,
-                                     daily_partials, finish_daily)
+                                     daily_partials, finish_daily, vote_surges)
 from marquee.sources.catalogue import SCHEMAS
 
 
@@ -162,6 +162,24 @@ def read_vote_gains(spark: SparkSession, out_dir: str) -> DataFrame:
     return finish_daily(combine_daily_partials(spark.read.parquet(deltas).drop("batch_id")))
 
 
+def stream_vote_surges(spark: SparkSession, feed: DataFrame, out_dir: str, checkpoint: str,
+                       trigger_every: str | None = None):
+    """Watch the feed for sudden jumps of votes.
+
+    A row may arrive days late and begin, end or undo a surge, so the surges are
+    worked out from the clean feed (``stream_dedup``) whenever they are read.
+    Returns them after a catch-up run, or the running query when
+    ``trigger_every`` is given (read them with ``read_vote_surges``).
+    """
+    found = stream_dedup(spark, feed, out_dir, checkpoint, trigger_every)
+    return found if trigger_every else read_vote_surges(spark, out_dir)
+
+
+def read_vote_surges(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The surges in what has arrived so far, each once."""
+    return vote_surges(read_clean_feed(spark, out_dir))
+
+
 def stream_category_counts(spark: SparkSession, credits: DataFrame, out_dir: str,
                            checkpoint: str, trigger_every: str | None = None):
     """Running credit rows per category; totals live in the streaming state.

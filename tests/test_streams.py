@@ -65,7 +65,8 @@ def test_dedup_survives_restart(spark, sf0001, scratch_dir, staged_feed):
 
 
 @pytest.mark.parametrize("job,sql", [(jobs.snapshot_stream_dedup, feeds.SNAPSHOT_STREAM_DEDUP_SQL),
-                                     (jobs.vote_gains_daily, snapshots.VOTE_GAINS_DAILY_SQL)])
+                                     (jobs.vote_gains_daily, snapshots.VOTE_GAINS_DAILY_SQL),
+                                     (jobs.vote_surge_alerts, snapshots.VOTE_SURGES_SQL)])
 def test_job_called_again_with_its_folder_goes_on(spark, sf0001, scratch_dir, staged_feed, job, sql):
     landing, arrive_rest = staged_feed
     out = os.path.join(scratch_dir, "run")
@@ -121,6 +122,20 @@ def test_a_batch_writes_about_one_file_for_each_day(spark, sf0001, scratch_dir):
     assert days <= len(clean.inputFiles()) <= days + 4
 
 
+def test_surges_across_days_and_late_rows(spark, data_root):
+    for tables in ("sf0.01", "odd"):
+        folder = f"{data_root}/{tables}"
+        assert_same_rows(jobs.vote_surge_alerts(spark, folder), folder, snapshots.VOTE_SURGES_SQL)
+    # Made up for the test: votes double at 23:30 and stay high over midnight until a day has passed.
+    rows = [("tt1", 5.0, votes, f"2026-01-0{day} {time}:00", f"2026-01-0{4 - day} 00:00:00") for votes, day, time in
+            [(100, 1, "22:00"), (200, 1, "23:30"), (210, 2, "00:30"), (205, 2, "21:59"), (205, 2, "22:01"), (400, 3, "01:00")]]
+    feed = spark.createDataFrame(rows, "tconst string, average_rating double, num_votes int, observed_at string, loaded_at string")
+    feed = feed.withColumn("observed_at", F.col("observed_at").cast("timestamp")).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    got = snapshots.vote_surges(feed).selectExpr("cast(started_at as string)", "cast(ended_at as string)", "base_votes", "top_votes")
+    assert sorted(map(tuple, got.collect())) == [("2026-01-01 23:30:00", "2026-01-02 21:59:00", 100, 210),
+                                                 ("2026-01-03 01:00:00", "2026-01-03 01:00:00", 205, 400)]
+
+
 def test_category_counts_survive_restart(spark, sf0001, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     paths = _split_table(sf0001, "title_principals", landing, 3)
