@@ -9,8 +9,6 @@ the k-th lower bound, reading stops and only those are scored.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,58 +17,61 @@ from pyspark.sql import functions as F
 from marquee.llm.vectors import matrix, same_width, search_blocks, spread, usable_vectors
 
 # Parts of each list after which bounds are compared.  Reading on costs less than comparing often.
-DEPTHS = (0.1, 0.25, 0.45, 0.7, 1.0)
-
-
-class SortedLists(NamedTuple):
-    """For each component the rows of a shard in ascending order, and their values."""
+DEPTHS = (0.1, 0.3, 0.6, 1.0)
+# Queries that read the lists together.
+TOGETHER = 256
 
-    rows: np.ndarray
-    values: np.ndarray
 
+def read_lists(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each query (row of weights) the rows that can be among its k highest products, and the share of the lists read.
 
-def sorted_lists(values: np.ndarray) -> SortedLists:
-    rows = np.argsort(values.T, axis=1, kind="stable")
-    return SortedLists(rows, np.take_along_axis(values.T, rows, 1))
-
-
-def read_lists(lists: SortedLists, weights: np.ndarray, k: int) -> tuple[np.ndarray, float]:
-    """The rows that can be among a query's k highest products, and the share of the lists read."""
-    width, n = lists.rows.shape
-    if n <= k or not weights.any():
-        return np.arange(n), 0.0
-    # Every list is read from its best end towards its worst.
-    best_last = weights > 0
-    worst = np.where(best_last, lists.values[:, 0], lists.values[:, -1]) * weights
-    total, unread = np.zeros(n), np.ones((n, width))
-    done = 0
+    Queries read a list from its top if their weight is positive and from its
+    bottom if it's negative.  Every step adds only the entries it reads.
+    """
+    n = len(values)
+    found, read = [np.arange(n)] * len(weights), np.zeros(len(weights))
+    if n <= k:
+        return found, read
+    # The place of each row in each list, from the top and from the bottom.
+    bottom = np.empty(values.shape, np.int64)
+    np.put_along_axis(bottom, np.argsort(values, axis=0, kind="stable"), np.arange(n)[:, None], 0)
+    ordered = np.sort(values, axis=0)
+    sides = [(n - 1 - bottom, ordered[::-1], np.maximum(weights, 0)), (bottom, ordered, np.minimum(weights, 0))]
+    total, waiting, done = np.zeros((len(weights), n)), np.arange(len(weights)), 0
     for depth in DEPTHS:
         end = max(done + 1, round(depth * n))
-        for own, part in ((best_last, slice(n - end, n - done)), (~best_last, slice(done, end))):
-            rows = lists.rows[own, part]
-            total += np.bincount(rows.ravel(), (lists.values[own, part] * weights[own, None]).ravel(), n)
-            unread.ravel()[rows * width + np.flatnonzero(own)[:, None]] = 0
-        done = end
-        # What isn't read lies between the last value read and the list's end.
-        last = np.where(best_last, lists.values[:, n - end], lists.values[:, end - 1]) * weights
-        lower, upper = total[:, None].T + (unread @ np.stack([worst, last], 1)).T
-        alive = upper >= np.partition(lower, n - k)[n - k]
-        if done >= n or alive.sum() <= 4 * k:
+        for place, _, signed in sides:
+            total += signed[waiting] @ np.where((place >= done) & (place < end), values, 0).T
+        lower, upper = total.copy(), total.copy()
+        if end < n:
+            # What isn't read lies between the last entry read and the list's end.
+            for place, entries, signed in sides:
+                unread = (place >= end).astype(float).T
+                upper += signed[waiting] * entries[end - 1] @ unread
+                lower += signed[waiting] * entries[-1] @ unread
+        alive = upper >= np.partition(lower, n - k, axis=1)[:, n - k, None]
+        settled = (alive.sum(1) <= 4 * k) | (end >= n)
+        for i in np.flatnonzero(settled):
+            found[waiting[i]] = np.flatnonzero(alive[i])
+        read[waiting] = end / n
+        total, waiting, done = total[~settled], waiting[~settled], end
+        if not len(waiting):
             break
-    return np.flatnonzero(alive), done / n
+    return found, read
 
 
 def top_scores(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, weights: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, candidate, score) of each query's k highest scores; a query isn't its own candidate."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    lists = sorted_lists(values)
-    for query, own_weights in zip(query_ids, weights, strict=True):
-        own, _ = read_lists(lists, own_weights, k + 1)  # one more, as the query itself may be among them
-        own = own[ids[own] != query]
-        scores = values[own] @ own_weights
-        best = np.lexsort((ids[own], -scores))[:k]
-        found.append((np.full(len(best), query), ids[own[best]], scores[best]))
+    for lo in range(0, len(weights), TOGETHER):
+        some = slice(lo, lo + TOGETHER)
+        rows, _ = read_lists(values, weights[some], k + 1)  # one more, as the query itself may be among them
+        for query, own_weights, own in zip(query_ids[some], weights[some], rows, strict=True):
+            own = own[ids[own] != query]
+            scores = values[own] @ own_weights
+            best = np.lexsort((ids[own], -scores))[:k]
+            found.append((np.full(len(best), query), ids[own[best]], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 

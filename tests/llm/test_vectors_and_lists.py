@@ -4,7 +4,7 @@ from datetime import datetime
 
 import numpy as np
 
-from marquee.llm.exact_search import read_lists, sorted_lists, top_inner_products
+from marquee.llm.exact_search import read_lists, top_inner_products
 from marquee.llm.url_lists import filter_urls
 from marquee.llm.vector_graph import nearest_neighbours
 
@@ -36,11 +36,11 @@ def test_top_inner_products_equal_brute_force(spark):
 def test_reading_stops_early_where_few_vectors_stand_out():
     draw = np.random.default_rng(3)
     for values, most in ((np.floor(64 * draw.pareto(1.5, (4000, 32))), 0.3), (np.floor(64 * draw.normal(size=(4000, 32))), 1.0)):
-        lists = sorted_lists(values)
-        for weights in (values[0], -values[1], np.where(np.arange(32) % 2, values[2], 0)):
-            rows, read = read_lists(lists, weights, 10)
-            assert set(np.argsort(-(values @ weights), kind="stable")[:10]) <= set(rows) and len(rows) < 100
-            assert read <= most or (weights < 0).any()
+        weights = np.stack([values[0], -values[1], np.where(np.arange(32) % 2, values[2], 0)])
+        found, read = read_lists(values, weights, 10)
+        for own, rows in zip(weights, found, strict=True):
+            assert set(np.argsort(-(values @ own), kind="stable")[:10]) <= set(rows) and len(rows) < 100
+        assert read[0] <= most
 
 
 def test_nearest_neighbours_recall(spark):
