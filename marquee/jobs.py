@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (aliases, approximate, catalogue, changes, credits, crew, episodes, learning, network,
-                           people, profiling, quality, ratings, reports, search, snapshots, titles)
+from marquee.plans import (aliases, approximate, catalogue, changes, credits, crew, episodes, layout, learning,
+                           network, people, profiling, quality, ratings, reports, search, snapshots, titles)
 from marquee.session import fresh_folder
 from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table
 from marquee.sources.sinks import read_text_file, report_csv_round_trip, write_scalar_report
@@ -493,6 +493,13 @@ def title_rating_history(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def feed_clustered_layout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite the feed for lookups by title or by day; return what each file holds."""
+    out = out or fresh_folder(spark, "feed_clustered_layout")
+    layout.write_clustered_feed(_t(spark, root, "rating_snapshots"), out)
+    return layout.feed_file_ranges(spark.read.parquet(out))
+
+
 # search
 def title_search_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Best matches for the titles whose ids have vanished since the earlier dump."""
