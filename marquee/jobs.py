@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (aliases, approximate, catalogue, changes, credits, crew, episodes, layout, learning,
-                           network, people, profiling, quality, ratings, reports, search, snapshots, titles)
+                           network, people, profiles, profiling, quality, ratings, reports, search, snapshots,
+                           titles)
 from marquee.session import fresh_folder
 from marquee.sources.catalogue import ALL_TABLES, CATALOGUE_TABLES, load_table
 from marquee.sources.sinks import read_text_file, report_csv_round_trip, write_scalar_report
@@ -500,6 +501,26 @@ def feed_clustered_layout(spark: SparkSession, root: str, out: str | None = None
     return layout.feed_file_ranges(spark.read.parquet(out))
 
 
+def person_profile_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the earlier dump's profiles, bring them up to date and return what changed.
+
+    The folders ``earlier``, ``changes`` and ``profiles`` below ``out`` hold the
+    profiles before, the changes and the profiles after.
+    """
+    out = out or fresh_folder(spark, "person_profile_refresh")
+    catalogue.person_rating_profile(_t(spark, root, "title_principals_earlier"), _t(spark, root, "title_ratings_earlier")) \
+        .write.mode("overwrite").parquet(f"{out}/earlier")
+    earlier = spark.read.parquet(f"{out}/earlier")
+    profiles.profile_changes(earlier, person_rating_profile(spark, root)).write.mode("overwrite").parquet(f"{out}/changes")
+    changed = spark.read.parquet(f"{out}/changes")
+    profiles.with_profile_changes(earlier, changed).write.mode("overwrite").parquet(f"{out}/profiles")
+    return changed
+
+
+def character_portrayals(spark: SparkSession, root: str) -> DataFrame:
+    return credits.character_portrayals(_t(spark, root, "title_principals"), _t(spark, root, "title_basics"))
+
+
 # search
 def title_search_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Best matches for the titles whose ids have vanished since the earlier dump."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.text import normalized
 from marquee.operators.ordering import top_k, top_k_per_group
 
 
@@ -67,3 +68,23 @@ SELECT nconst, tconst FROM (
   FROM (SELECT DISTINCT nconst, tconst FROM title_principals))
 WHERE rn <= 3
 """
+
+
+# A whole text that is a JSON list of strings; possessive, so that long texts don't backtrack.
+JSON_STRINGS = r'''^\s*+\[\s*+(?:"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"\s*+(?:,\s*+(?=")|(?=\])))*+\]\s*+$'''
+
+
+def character_portrayals(principals: DataFrame, basics: DataFrame) -> DataFrame:
+    """How many people have played each character, in how many titles and over which years.
+
+    Names that differ only in case and spacing are one character.  Texts that
+    aren't a JSON list of strings name nobody.  Credits are reduced to distinct
+    (character, person, title) before they are counted, so a character that
+    very many play is counted in parts.
+    """
+    named = (principals.where(F.col("category").isin("actor", "actress") & F.col("characters").rlike(JSON_STRINGS))
+             .select("nconst", "tconst", F.explode(F.from_json("characters", "array<string>")).alias("name")))
+    played = named.select(normalized("name").alias("character"), "nconst", "tconst").where("character != ''").distinct()
+    return (played.join(basics.select("tconst", "start_year"), "tconst", "left").groupBy("character")
+            .agg(F.count_distinct("nconst").alias("people"), F.count_distinct("tconst").alias("titles"),
+                 F.min("start_year").alias("first_year"), F.max("start_year").alias("last_year")))
