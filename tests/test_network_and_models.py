@@ -288,3 +288,23 @@ def test_cast_similarity_matches_all_pairs(spark, sf0001, heavy_degree):
         assert r.shared_people == len(by_title[r.tconst] & by_title[r.similar_tconst])
         got[r.tconst].append(round(r.jaccard, 12))
     assert {t: sorted(v, reverse=True) for t, v in got.items()} == expected
+
+
+@pytest.mark.parametrize("crowd", [1, 12])
+def test_titles_that_share_only_prolific_people(spark, crowd):
+    # Made-up credits: two hosts on most titles, regulars on a few dozen, a guest of its own on each title.
+    casts = {f"t{i:03}": {"host", f"guest{i}"} | ({"second host"} if i % 3 else set()) | {f"regular{i % 5}"} for i in range(120)}
+    credits = spark.createDataFrame([(t, n) for t, people in casts.items() for n in people], "tconst string, nconst string")
+    got = defaultdict(list)
+    for r in network.title_cast_similarity(credits, heavy_degree=4, crowd=crowd).collect():
+        assert r.shared_people == len(casts[r.tconst] & casts[r.similar_tconst])
+        got[r.tconst].append(r.jaccard)
+    for t, people in casts.items():
+        best = sorted((len(people & p) / len(people | p) for u, p in casts.items() if u != t), reverse=True)[:5]
+        assert sorted(got[t], reverse=True) == pytest.approx(best)
+
+
+def test_a_host_of_all_titles_gives_each_title_a_few_candidates(spark):
+    credits = spark.range(500).selectExpr("concat('t', id) AS tconst", "explode(array('host', concat('guest', id))) AS nconst")
+    casts = network.casts_of_titles(credits, 4).selectExpr("*", "CAST(NULL AS DOUBLE) AS least")
+    assert network.titles_by_group(casts, 5).count() <= 500 * 6
