@@ -254,24 +254,30 @@ def vote_surges(feed: DataFrame, jump: float = 1.5) -> DataFrame:
     """Each time a title's votes rose to more than ``jump`` times their lowest count of the last 24 hours.
 
     Observations above that limit that follow one another are one surge.  A
-    title's observations are split by day, and a day also gets copies of the
-    day before, so that a title with much of the feed isn't sorted on one task.
+    title's observations are split by day, so that a title with much of the feed
+    isn't sorted on one task.  A day also gets the day before, moved on by 24
+    hours: what counts of it for an observation is then what comes at or after
+    it, so the lowest count is a running one from either end of the day.
     A surge that lasts for days has the same number of ordinary observations
     before all of its own, which is how its parts find each other.
     """
     # The latest row counts even if it has no votes, which leaves the observation out.
     winner = F.max_by(F.coalesce("num_votes", F.lit(-1)), "loaded_at").alias("num_votes")
     seen = (feed.groupBy("tconst", "observed_at").agg(winner).where(F.col("num_votes") >= 0)
-            .withColumn("at", F.unix_micros("observed_at")).withColumn("own_day", F.floor(F.col("at") / DAY_MICROS)))
-    copied = seen.withColumn("day", F.explode(F.array("own_day", F.col("own_day") + 1)))
-    last_day = Window.partitionBy("tconst", "day").orderBy("at").rangeBetween(-DAY_MICROS, 0)
-    judged = (copied.withColumn("base", F.min("num_votes").over(last_day)).where(F.col("day") == F.col("own_day"))
+            .withColumn("at", F.unix_micros("observed_at")).withColumn("day", F.floor(F.col("at") / DAY_MICROS)))
+    both_days = (seen.withColumn("moved", F.explode(F.array(F.lit(0), F.lit(1))))
+                 .withColumn("at", F.col("at") + F.col("moved") * DAY_MICROS).withColumn("day", F.col("day") + F.col("moved")))
+    backwards = (Window.partitionBy("tconst", "day").orderBy(F.col("at").desc(), F.col("moved").desc())
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    within = Window.partitionBy("tconst", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    judged = (both_days.withColumn("day_before", F.min(F.when(F.col("moved") == 1, F.col("num_votes"))).over(backwards))
+              .withColumn("same_day", F.min(F.when(F.col("moved") == 0, F.col("num_votes"))).over(within))
+              .where("moved = 0").withColumn("base", F.least("day_before", "same_day"))
               .withColumn("high", F.col("num_votes") > jump * F.col("base")))
     ordinary = F.when(F.col("high"), 0).otherwise(1)
     days = judged.groupBy("tconst", "day").agg(F.sum(ordinary).alias("of_day"))
     earlier = Window.partitionBy("tconst").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("tconst", "day", F.coalesce(F.sum("of_day").over(earlier), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("tconst", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     high = judged.withColumn("so_far", F.sum(ordinary).over(within)).where("high").join(days, ["tconst", "day"])
     return (high.groupBy("tconst", (F.col("earlier") + F.col("so_far")).alias("surge"))
             .agg(F.min("observed_at").alias("started_at"), F.max("observed_at").alias("ended_at"),

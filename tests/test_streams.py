@@ -6,6 +6,7 @@ checkpoint.
 """
 
 import os
+import re
 
 import duckdb
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.plans import snapshots
+from marquee.sources.catalogue import SCHEMAS
 from marquee.streaming import feeds
 from tests.oracle import assert_same_rows, canonical
 
@@ -189,3 +191,11 @@ def test_rows_that_arrive_in_any_order_all_count(spark, sf0001, scratch_dir):
             hours = feeds.stream_hourly_counts(spark, _stream(spark, landing), f"{scratch_dir}/hours", f"{scratch_dir}/ck2")
     assert_same_rows(clean, sf0001, feeds.SNAPSHOT_STREAM_DEDUP_SQL)
     assert_same_rows(hours, sf0001, feeds.SNAPSHOT_HOURLY_COUNTS_SQL)
+
+
+def test_surges_compare_each_observation_with_running_minima(spark):
+    # A frame that moves along is worked out anew for each row, which takes hours for a title with many observations a day.
+    feed = spark.createDataFrame([], SCHEMAS["rating_snapshots"])
+    plan = snapshots.vote_surges(feed)._jdf.queryExecution().optimizedPlan().toString()
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)
+    assert frames and set(frames) == {"unboundedpreceding$()"}
