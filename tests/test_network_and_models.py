@@ -10,8 +10,9 @@ import pytest
 
 from marquee import jobs
 from marquee.functions.text import normalized
-from marquee.operators.graph import weighted_pagerank
+from marquee.operators.influence import weighted_pagerank
 from marquee.plans import catalogue, learning, network
+from marquee.session import stored_by
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -129,6 +130,14 @@ def test_pagerank_with_one_person_on_every_title(spark):
     assert math.isclose(got["host"], (0.15 / 41 + 0.85) / 1.85, rel_tol=1e-4)
 
 
+def test_tables_stored_by_a_column_are_grouped_without_a_shuffle(spark):
+    table = stored_by(spark.range(100).selectExpr("id % 7 AS k", "id"), "k", "test")
+    counts = table.groupBy("k").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["count"] for r in counts.collect()) == [14] * 5 + [15] * 2
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("test_")]
+
+
 def normalize_one(text):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", text).lower()).strip()
 
