@@ -10,6 +10,7 @@ import pytest
 
 from marquee import jobs
 from marquee.functions.text import normalized
+from marquee.operators.cores import core_numbers
 from marquee.operators.influence import weighted_pagerank
 from marquee.plans import catalogue, learning, network
 from marquee.session import stored_by
@@ -138,6 +139,13 @@ def test_tables_stored_by_a_column_are_grouped_without_a_shuffle(spark):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("test_")]
 
 
+def test_cores_of_a_hub_with_a_clique(spark):
+    clique = spark.range(6).selectExpr("id AS a", "explode(sequence(0L, 5L)) AS b").where("a < b")
+    links = clique.unionByName(spark.range(100, 400).selectExpr("0L AS a", "id AS b"))
+    got = {r.node: r.core for r in core_numbers(links, rounds_at_once=1).collect()}
+    assert got == {n: 5 for n in range(6)} | {n: 1 for n in range(100, 400)}
+
+
 def normalize_one(text):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", text).lower()).strip()
 
