@@ -10,6 +10,7 @@ import pytest
 
 from marquee import jobs
 from marquee.functions.text import normalized
+from marquee.operators.closed import triangles
 from marquee.operators.cores import core_numbers
 from marquee.operators.influence import weighted_pagerank
 from marquee.plans import catalogue, learning, network
@@ -146,6 +147,13 @@ def test_cores_of_a_hub_with_a_clique(spark):
     assert got == {n: 5 for n in range(6)} | {n: 1 for n in range(100, 400)}
 
 
+def test_triangles_where_everyone_knows_everyone(spark):
+    links = spark.range(300).selectExpr("id AS a", "explode(sequence(0L, 299L)) AS b").where("a < b")
+    for colours in (1, 3):
+        got = {tuple(r)[1:] for r in triangles(links, colours).collect()}
+        assert got == {(299, 299 * 298 // 2)}
+
+
 def normalize_one(text):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", text).lower()).strip()
 
