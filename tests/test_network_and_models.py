@@ -12,6 +12,7 @@ from marquee import jobs
 from marquee.functions.text import normalized
 from marquee.operators.closed import triangles
 from marquee.operators.cores import core_numbers
+from marquee.operators.graph import hops_from
 from marquee.operators.influence import weighted_pagerank
 from marquee.plans import catalogue, learning, network
 from marquee.session import stored_by
@@ -154,6 +155,12 @@ def test_triangles_where_everyone_knows_everyone(spark):
         assert got == {(299, 299 * 298 // 2)}
 
 
+def test_hops_along_a_chain(spark):
+    edges = spark.range(24).selectExpr("concat('t', id) AS tconst", "explode(array(id, id + 1)) AS n").selectExpr("tconst", "concat('p', n) AS nconst")
+    source = spark.createDataFrame([("p0",)], "nconst string")
+    assert {r.nconst: r.hops for r in hops_from(edges, source).collect()} == {f"p{n}": n for n in range(25)}
+
+
 def normalize_one(text):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", text).lower()).strip()
 
