@@ -67,12 +67,15 @@ class PairRanks:
         return found.reshape(left.shape)
 
 
+def token_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+
+
 class Encoder:
     """Ids of pieces under a table of ranks, remembered between batches."""
 
     def __init__(self, vocabulary: bytes):
-        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-        self.tokens = dict(zip(self.ranks.values(), self.ranks.keys()))
+        self.ranks = token_ranks(vocabulary)
         pairs = {self.ranks[token[:i]] << ID_BITS | self.ranks[token[i:]]: rank
                  for token, rank in self.ranks.items() for i in range(1, len(token))
                  if token[:i] in self.ranks and token[i:] in self.ranks}
@@ -155,6 +158,12 @@ def encoder(vocabulary: bytes) -> Encoder:
     return Encoder(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: bytes) -> dict[int, bytes]:
+    """The bytes of each id, all that decoding needs."""
+    return {rank: token for token, rank in token_ranks(vocabulary).items()}
+
+
 def slices(texts: pa.Array, characters: int = 500_000) -> Iterator[list[str]]:
     """The texts in order, nulls as empty, in lists of about so many characters."""
     part, size = [], 0
@@ -189,7 +198,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     """The bytes that token ids stand for, empty for null or no ids."""
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = encoder(vocabulary.value).tokens
+        tokens = token_bytes(vocabulary.value)
         for lists in (batch[i:i + 200] for batch in batches for i in range(0, len(batch), 200)):
             yield pa.array((b"".join(map(tokens.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b""
                             for x in lists), pa.binary())

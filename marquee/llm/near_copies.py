@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import bound_batches
-from marquee.llm.words import WORD_BASE, run_hashes, word_hashes
+from marquee.llm.words import WORD_BASE, run_hashes, words_in_parts
 from marquee.operators.components import connected_components
 from marquee.session import ensure_checkpoint_dir
 
@@ -40,6 +40,8 @@ NODE_ROWS = 2000
 # Rows and shingles that one task gets at a time.
 TASK_ROWS = 20_000
 TASK_SHINGLES = 2_000_000
+# Shingles that are looked up at a time, which takes some tens of bytes of memory for each.
+LOOKED_UP = 250_000
 SKETCH = "struct<n: long, print_a: long, print_b: long, tokens: array<int>>"
 
 
@@ -48,16 +50,16 @@ def shingle_sets(texts: pa.ChunkedArray | pa.Array, shingle: int) -> tuple[np.nd
 
     A text with fewer words than a shingle has its whole sequence as the only one.
     """
-    words = word_hashes(texts, lower=True)
-    sets = []
-    for start, end in zip(words.ends[:-1], words.ends[1:], strict=True):
-        starts = np.arange(start, max(start + 1, end - shingle + 1)) if end > start else np.zeros(0, np.int64)
-        sets.append((starts, np.minimum(starts + shingle, end)))
-    starts, ends = (np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*sets, strict=True)) if sets else (np.zeros(0, np.int64),) * 2
-    hashes = run_hashes(words.hashes, starts, ends, WORD_BASE)
-    cuts = np.cumsum([len(own) for own, _ in sets])[:-1]
-    distinct = [np.unique(own) for own in np.split(hashes, cuts)] if sets else []
-    return np.concatenate([np.zeros(0, np.uint64), *distinct]), np.cumsum([0, *map(len, distinct)])
+    distinct = [np.zeros(0, np.uint64)]
+    for words in words_in_parts(texts, lower=True):
+        sets = []
+        for start, end in zip(words.ends[:-1], words.ends[1:], strict=True):
+            starts = np.arange(start, max(start + 1, end - shingle + 1)) if end > start else np.zeros(0, np.int64)
+            sets.append((starts, np.minimum(starts + shingle, end)))
+        starts, ends = (np.concatenate(part) for part in zip(*sets, strict=True))
+        hashes = run_hashes(words.hashes, starts, ends, WORD_BASE)
+        distinct += map(np.unique, np.split(hashes, np.cumsum([len(own) for own, _ in sets])[:-1]))
+    return np.concatenate(distinct), np.cumsum([*map(len, distinct)])
 
 
 def sketches(text: Column, shingle: int) -> Column:
@@ -194,18 +196,22 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, percent
         hashes, ends = shingle_sets(rows["text"], shingle)
         sizes = np.diff(ends)
         for own in runs(rows["meeting"].to_numpy()):
-            _, tokens = np.unique(np.concatenate([hashes[ends[i]:ends[i + 1]] for i in own]), return_inverse=True)
+            known = np.unique(np.concatenate([hashes[ends[i]:ends[i + 1]] for i in own]))
+            tokens = np.concatenate([np.searchsorted(known, hashes[ends[i]:ends[i + 1]]).astype(np.int32) for i in own])
             n = sizes[own]
             starts = np.cumsum(n) - n
-            held = np.zeros(len(tokens), bool)
+            held = np.zeros(len(known), bool)
 
             def similar(i: int, others: np.ndarray) -> np.ndarray:
                 held[:] = False
                 held[tokens[starts[i]:starts[i] + n[i]]] = True
-                at = np.cumsum(n[others]) - n[others]
-                there = np.repeat(starts[others] - at, n[others]) + np.arange(n[others].sum())
-                common = np.add.reduceat(held[tokens[there]].astype(np.int64), at)
-                return 100 * common >= percent * (n[i] + n[others] - common)
+                near = []
+                for some in np.split(others, np.flatnonzero(np.diff(np.cumsum(n[others]) // LOOKED_UP)) + 1):
+                    at = np.cumsum(n[some]) - n[some]
+                    there = np.repeat(starts[some] - at, n[some]) + np.arange(n[some].sum())
+                    common = np.add.reduceat(held[tokens[there]].astype(np.int64), at)
+                    near.append(100 * common >= percent * (n[i] + n[some] - common))
+                return np.concatenate(near)
 
             found.append((own, own[linked(len(own), similar)]))
         return pairs_table(ids, found)

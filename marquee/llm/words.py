@@ -5,6 +5,7 @@ A word is a run of bytes other than the six ASCII white space characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,8 @@ SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # An odd random number for each byte, and odd bases for the positions of bytes and words.
 BYTES = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
-# Bytes hashed at a time, which bounds memory to some tens of bytes for each.
-PART = 2_000_000
+# Bytes hashed at a time, which takes some tens of bytes of memory for each.
+PART = 250_000
 
 
 class Words(NamedTuple):
@@ -46,12 +47,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words:
-    """The words of each text; null texts have none.  ``lower`` makes A-Z equal a-z."""
+def words_in_parts(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Iterator[Words]:
+    """The words of each text, some whole texts at a time; null texts have none.  ``lower`` makes A-Z equal a-z."""
     table = BYTES.copy()
     if lower:
         table[65:91] = table[97:123]
-    hashes, counts = [], []
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         flat = chunk.fill_null("").cast(pa.large_binary())
         offsets = np.frombuffer(flat.buffers()[1], np.int64, len(flat) + 1, flat.offset * 8)
@@ -70,10 +70,16 @@ def word_hashes(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words
             first[edges[:-1][full]] = inside[edges[:-1][full]]
             last[edges[1:][full] - 1] = inside[edges[1:][full] - 1]
             starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-            hashes.append(run_hashes(table[part], starts, ends, BYTE_BASE))
-            counts.append(np.diff(np.searchsorted(starts, edges)))
-    return Words(np.concatenate([np.zeros(0, np.uint64), *hashes]),
-                 np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))]).astype(np.int64))
+            yield Words(run_hashes(table[part], starts, ends, BYTE_BASE), np.searchsorted(starts, edges).astype(np.int64))
+
+
+def word_hashes(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words:
+    """The words of all texts together; see ``words_in_parts``."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for words in words_in_parts(texts, lower):
+        hashes.append(words.hashes)
+        counts.append(np.diff(words.ends))
+    return Words(np.concatenate(hashes), np.cumsum(np.concatenate(counts)))
 
 
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

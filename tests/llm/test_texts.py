@@ -3,10 +3,12 @@
 import base64
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -105,6 +107,26 @@ def test_large_nodes_and_clusters_lose_no_link(documents, monkeypatch):
     assert {tuple(r) for r in near_copies.near_copies(documents).collect()} == whole
 
 
+def test_sets_looked_up_in_parts_lose_no_link(documents, monkeypatch):
+    whole = {tuple(r) for r in near_copies.near_copies(documents).collect()}
+    monkeypatch.setattr(near_copies, "LOOKED_UP", 700)
+    assert {tuple(r) for r in near_copies.near_copies(documents).collect()} == whole
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    # Made-up texts of 8 MB in all, as many as a task may get at once.
+    draw = np.random.default_rng(2)
+    texts = pa.array([" ".join(map(str, draw.integers(10**6, 10**7, 500))) for _ in range(2000)])
+    tracemalloc.start()
+    try:
+        hashes, ends = near_copies.shingle_sets(texts, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.diff(ends).tolist() == [496] * 2000 and len(hashes) == ends[-1]
+    assert peak < 6 * texts.nbytes
+
+
 def test_pairs_at_the_threshold_are_found_in_large_nodes(spark, monkeypatch):
     # Every node with a pair counts as large, so all pairs go through the longest paths.
     monkeypatch.setattr(near_copies, "NODE_ROWS", 1)
