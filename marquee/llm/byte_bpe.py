@@ -1,9 +1,9 @@
-"""Byte-level BPE encoding and decoding in padded numpy matrices.
+"""Byte-level BPE encoding and decoding in numpy matrices.
 
-The distinct pieces of a batch are grouped by length, padded to a common
-width and merged together: in each round every row merges its leftmost pair of
-the lowest rank and closes the gap.  Ranks of pairs come from a hash table in
-numpy arrays.
+The different pieces of some texts are grouped by length and become the columns
+of a matrix.  In each round every column merges its leftmost pair of the lowest
+rank.  Ranks of pairs come from a hash table in a numpy array.  Only very long
+pieces are handled one by one, as texts have too many different words for that.
 """
 
 from __future__ import annotations
@@ -11,21 +11,21 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.llm.pieces import ID_BITS, MEMORABLE, SPLIT, before_stops, independent_chunks, merge_by_heap
+from marquee.llm.pieces import ID_BITS, merge_by_heap, piece_starts
 
-# Encodings remembered per Python worker, up to 400 bytes each.
-REMEMBERED = 150_000
 # Longer pieces take as many rounds as they have merges, so a heap merges them one by one.
 WIDEST = 256
-NO_PAIR = np.int32(2**31 - 1)
+PLACE_BITS = 8
+# Above all ranks.
+NO_PAIR = np.int32(1 << ID_BITS)
 
 
 class PairRanks:
@@ -34,37 +34,37 @@ class PairRanks:
     def __init__(self, pairs: dict[int, int]):
         self.bits = max(8, (4 * len(pairs)).bit_length())
         keys, ranks = (np.fromiter(x, np.int64, len(pairs)) for x in (pairs.keys(), pairs.values()))
-        self.keys = np.full(1 << self.bits, -1, np.int64)
-        self.ranks = np.full(1 << self.bits, NO_PAIR, np.int32)
-        slots, self.longest = self.slots(keys), 0
+        # A pair and its rank share an entry; free entries are -1.
+        self.entries = np.full(1 << self.bits, -1, np.int64)
+        slots = self.slots(keys)
         while len(keys):
-            self.longest += 1
-            free = np.flatnonzero(self.keys[slots] == -1)
+            free = np.flatnonzero(self.entries[slots] == -1)
             _, first = np.unique(slots[free], return_index=True)
             placed = free[first]
-            self.keys[slots[placed]], self.ranks[slots[placed]] = keys[placed], ranks[placed]
+            self.entries[slots[placed]] = keys[placed] << ID_BITS | ranks[placed]
             left = np.ones(len(keys), bool)
             left[placed] = False
             keys, ranks, slots = keys[left], ranks[left], slots[left] + 1 & (1 << self.bits) - 1
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of each pair, NO_PAIR where it can't merge or where one side is padding (-1)."""
-        keys = left.astype(np.int64).ravel() << ID_BITS | right.ravel()
-        found, slots = np.full(len(keys), NO_PAIR), self.slots(keys)
-        open_ = np.flatnonzero(keys >= 0)
-        for _ in range(self.longest):
-            if not len(open_):
-                break
-            at = slots[open_]
-            there = self.keys[at]
-            hit = there == keys[open_]
-            found[open_[hit]] = self.ranks[at[hit]]
-            open_ = open_[~hit & (there != -1)]
+        """Rank of each pair, NO_PAIR where it can't merge or where one side is missing (-1)."""
+        keys = left.astype(np.int64) << ID_BITS | right
+        slots = self.slots(keys)
+        entries = self.entries[slots]
+        there = entries >> ID_BITS
+        found = np.where((there == keys) & (keys >= 0), entries & (1 << ID_BITS) - 1, NO_PAIR).astype(np.int32)
+        open_ = np.flatnonzero((there != keys) & (there >= 0) & (keys >= 0))
+        while len(open_):
             slots[open_] = slots[open_] + 1 & (1 << self.bits) - 1
-        return found.reshape(left.shape)
+            entries = self.entries[slots[open_]]
+            there = entries >> ID_BITS
+            hit = there == keys[open_]
+            found[open_[hit]] = entries[hit] & (1 << ID_BITS) - 1
+            open_ = open_[~hit & (there >= 0)]
+        return found
 
 
 def token_ranks(vocabulary: bytes) -> dict[bytes, int]:
@@ -72,85 +72,96 @@ def token_ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Ids of pieces under a table of ranks, remembered between batches."""
+    """Ids of texts under a table of ranks."""
 
     def __init__(self, vocabulary: bytes):
         self.ranks = token_ranks(vocabulary)
+        self.tokens = pa.array(self.ranks.keys(), pa.binary())
+        self.token_ids = pa.array(self.ranks.values(), pa.int32())
         pairs = {self.ranks[token[:i]] << ID_BITS | self.ranks[token[i:]]: rank
                  for token, rank in self.ranks.items() for i in range(1, len(token))
                  if token[:i] in self.ranks and token[i:] in self.ranks}
         self.pairs = PairRanks(pairs)
         self.heap_pairs = {pair: rank << ID_BITS | rank for pair, rank in pairs.items()}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of each piece as int32 bytes."""
-        out: list[bytes] = [b""] * len(pieces)
-        widths: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            if piece in self.ranks:
-                out[i] = np.int32(self.ranks[piece]).tobytes()
-            elif len(piece) > WIDEST:
-                symbols = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
-                merge_by_heap(symbols, self.heap_pairs)
-                out[i] = np.array([s for s in symbols if s >= 0], np.int32).tobytes()
-            else:
-                widths.setdefault(-(-len(piece) // 4) * 4, []).append(i)
-        for width, rows in widths.items():
-            step = max(1, 500_000 // width)
-            for k in range(0, len(rows), step):
-                part = np.array(rows[k:k + step])
-                for i, ids in zip(part, self.merge([pieces[i] for i in part], width), strict=True):
-                    out[i] = ids
-        return out
-
-    def merge(self, pieces: list[bytes], width: int) -> list[bytes]:
-        """Merge pieces of up to ``width`` bytes, one pair a row and round."""
-        padded = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ids = np.where(np.arange(width) < lengths[:, None], self.byte_ids[padded], np.int32(-1))
-        ranks = np.pad(self.pairs(ids[:, :-1], ids[:, 1:]), ((0, 0), (0, 1)), constant_values=NO_PAIR)
-        rows, places = np.arange(len(pieces)), np.arange(width)
-        out: list[bytes] = [b""] * len(pieces)
-        while len(rows):
-            at = ranks.argmin(1)
-            best = ranks[np.arange(len(rows)), at]
-            done = best == NO_PAIR
-            if done.any():
-                for row, n, final in zip(rows[done], lengths[done], ids[done], strict=True):
-                    out[row] = final[:n].tobytes()
-                more = ~done
-                rows, lengths, ids, ranks, at, best = (x[more] for x in (rows, lengths, ids, ranks, at, best))
-            each = np.arange(len(rows))
-            ids[each, at] = best  # the rank of a merged pair is its id
-            moved = np.minimum(places + (places > at[:, None]), width - 1)
-            ids, ranks = np.take_along_axis(ids, moved, 1), np.take_along_axis(ranks, moved, 1)
-            lengths = lengths - 1
-            ids[:, -1], ranks[:, -1] = -1, NO_PAIR
-            before, after = np.maximum(at - 1, 0), np.minimum(at + 1, width - 1)
-            ranks[each, at] = self.pairs(best, ids[each, after])
-            inner = at > 0
-            ranks[each[inner], before[inner]] = self.pairs(ids[each, before], best)[inner]
-        return out
+
+    def encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Ids of each piece."""
+        ends = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1]
+        symbols = self.byte_ids[np.frombuffer(pieces.buffers()[2], np.uint8)]
+        starts, lengths = ends[:-1], np.diff(ends)
+        whole = pc.index_in(pieces, self.tokens)
+        # Width of each piece's matrix; 0 for pieces that are tokens themselves.
+        groups = np.where(whole.is_valid().to_numpy(zero_copy_only=False), 0, np.minimum(-(-lengths // 4) * 4, WIDEST + 1))
+        order, counts, ids = [], [], []
+        for width in np.unique(groups).tolist():
+            rows = np.flatnonzero(groups == width)
+            step = len(rows) if width == 0 else 1 if width > WIDEST else max(1, 500_000 // width)
+            for part in (rows[k:k + step] for k in range(0, len(rows), step)):
+                if width == 0:
+                    found = np.ones(len(part), np.int64), self.token_ids.take(whole.take(pa.array(part))).to_numpy()
+                elif width > WIDEST:
+                    long = symbols[starts[part[0]]:ends[part[0] + 1]].tolist()
+                    merge_by_heap(long, self.heap_pairs)
+                    left = np.array([s for s in long if s >= 0], np.int32)
+                    found = np.array([len(left)]), left
+                else:
+                    found = self.merge(symbols, starts[part], lengths[part], width)
+                order.append(part)
+                counts.append(found[0])
+                ids.append(found[1])
+        offsets = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
+        encoded = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+        return encoded.take(pa.array(np.argsort(np.concatenate(order))))
+
+    def merge(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+              width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Merge pieces of up to ``width`` bytes, one pair a piece and round; return how many ids each has, and the ids.
+
+        Each column is a piece.  Its symbols form a linked list of cells, which ends
+        on both sides in the last row.
+        """
+        n, places = len(starts), np.arange(width + 1, dtype=np.int32)[:, None]
+        ids = np.where(places < lengths, symbols[np.minimum(starts + places, len(symbols) - 1)], np.int32(-1))
+        keys = np.full(ids.shape, NO_PAIR << PLACE_BITS)
+        keys[:-1] = self.pairs(ids[:-1].ravel(), ids[1:].ravel()).reshape(width, n) << PLACE_BITS | places[:-1]
+        cells = np.arange(ids.size, dtype=np.int32)
+        before, after = np.roll(cells, n), cells + np.int32(n)
+        flat_ids, flat_keys = ids.ravel(), keys.ravel()
+        while True:
+            best = keys.min(0)
+            columns = np.flatnonzero(best < NO_PAIR << PLACE_BITS)
+            if not len(columns):
+                break
+            best = best[columns]
+            merged, place = best >> PLACE_BITS, best & (1 << PLACE_BITS) - 1  # the rank of a merged pair is its id
+            cell = place * n + columns
+            gone, previous = after[cell], before[cell]
+            following = after[gone]
+            flat_ids[cell], flat_ids[gone], flat_keys[gone] = merged, -1, NO_PAIR << PLACE_BITS
+            after[cell], before[following] = following, cell
+            ranks = self.pairs(np.concatenate([merged, flat_ids[previous]]), np.concatenate([flat_ids[following], merged]))
+            flat_keys[cell] = ranks[:len(cell)] << PLACE_BITS | place
+            flat_keys[previous] = ranks[len(cell):] << PLACE_BITS | previous // n
+        left = ids.T >= 0
+        return left.sum(1), ids.T[left]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as int32 bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        chunks = [independent_chunks(text) for text in texts]
-        unseen = {c: before_stops(c) for c in set(chain.from_iterable(chunks)) if c not in self.known}
-        new = list({x for parts in unseen.values() for x in parts if x not in self.known})
-        split = [SPLIT.findall(chunk) for chunk in new]
-        pieces = list({p for own in split for p in own})
-        ids = dict(zip(pieces, self.encode_pieces([p.encode() for p in pieces]), strict=True))
-        self.known.update((chunk, b"".join(map(ids.__getitem__, own))) for chunk, own in zip(new, split, strict=True))
-        self.known.update((chunk, self.known[stem] + self.known[tail]) for chunk, (stem, tail) in unseen.items())
-        encoded = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
-        for chunk in {*new, *unseen}:
-            if len(chunk) > MEMORABLE:
-                del self.known[chunk]
-        return encoded
+        text = "".join(texts)
+        if not text:
+            return [b""] * len(texts)
+        bounds = np.cumsum([0, *map(len, texts)])
+        starts, utf8 = piece_starts(text, bounds), text.encode()
+        of_texts = np.searchsorted(starts, bounds)
+        if len(utf8) > len(text):
+            starts = np.flatnonzero(np.frombuffer(utf8, np.int8) >= -64)[starts]  # bytes that begin a character
+        offsets = np.append(starts, len(utf8)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(utf8)])
+        different = pieces.dictionary_encode()
+        encoded = self.encode_pieces(different.dictionary).take(different.indices)
+        ids, ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()[of_texts]
+        return [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -159,9 +170,10 @@ def encoder(vocabulary: bytes) -> Encoder:
 
 
 @lru_cache(maxsize=2)
-def token_bytes(vocabulary: bytes) -> dict[int, bytes]:
-    """The bytes of each id, all that decoding needs."""
-    return {rank: token for token, rank in token_ranks(vocabulary).items()}
+def token_bytes(vocabulary: bytes) -> pa.BinaryArray:
+    """The bytes of each id, all that decoding needs; null for numbers that aren't ids."""
+    tokens = {rank: token for token, rank in token_ranks(vocabulary).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
 def slices(texts: pa.Array, characters: int = 500_000) -> Iterator[list[str]]:
@@ -200,7 +212,10 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(vocabulary.value)
         for lists in (batch[i:i + 200] for batch in batches for i in range(0, len(batch), 200)):
-            yield pa.array((b"".join(map(tokens.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b""
-                            for x in lists), pa.binary())
+            found = tokens.take(lists.flatten())
+            if found.null_count:
+                raise KeyError("Some ids aren't in the vocabulary")
+            ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
+            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), b"")
 
     return decoded(ids)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import regex
 
 # The split pattern that belongs to the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(SPLIT_PATTERN)
+CONTRACTION = regex.compile("'(?:[stmd]|re|ve|ll)")
 SPACE_RUN = regex.compile(r"\s\s")
 # White space and what follows it up to the next white space.
 SPACED = regex.compile(r"\s*\S+|\s+")
@@ -38,6 +41,40 @@ def before_stops(chunk: str) -> tuple[str, str]:
     return (stem, chunk[len(stem):]) if stem[-1:].isalpha() else (chunk, "")
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """0 for white space, 1 for letters, 2 for numbers and 3 for all else, by code point."""
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(every), 3, np.uint8)
+    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+        for found in regex.finditer(pattern, every):
+            kinds[found.start():found.end()] = kind
+    return kinds
+
+
+def piece_starts(text: str, bounds: np.ndarray) -> np.ndarray:
+    """Where the matches of the split pattern begin in several texts that were joined.
+
+    ``bounds`` has the places where texts begin, and the end.  A piece is a run
+    of one kind of characters, with the space before it.  Of a longer run of white
+    space, the last character stands apart from the rest if something follows.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = character_kinds()[points]
+    first = np.zeros(len(points) + 1, bool)
+    first[bounds] = True
+    starts = first.copy()
+    starts[1:-1] |= kinds[1:] != kinds[:-1]
+    leads = (kinds[:-1] == 0) & (kinds[1:] != 0) & ~first[1:-1]
+    starts[:-2] |= leads
+    starts[1:-1] &= ~(leads & (points[:-1] == ord(" ")))
+    for quote in np.flatnonzero(starts[:-1] & (points == ord("'"))).tolist():
+        found = CONTRACTION.match(text, quote)
+        if found and not first[quote + 1:found.end()].any():
+            starts[quote + 1], starts[found.end()] = False, True
+    return np.flatnonzero(starts[:-1])
+
+
 def merge_by_heap(symbols: list[int], pairs: dict[int, int]) -> int:
     """Merge adjacent symbols in place, lowest rank first; return the number of merges.
 

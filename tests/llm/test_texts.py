@@ -1,7 +1,9 @@
 """Text operators against brute-force versions and the tokenizer libraries."""
 
 import base64
+import cProfile
 import os
+import pstats
 import re
 import tracemalloc
 from collections import Counter
@@ -67,6 +69,30 @@ def test_white_space_of_all_kinds_is_split_as_in_the_libraries(tokenizers):
     assert [counter.count(t) for t in texts] == [len(x.ids) for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoding_many_different_words_takes_few_steps_in_python(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = byte_bpe.Encoder(file.read())
+    coding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    text = " ".join(map("".join, product(["than", "er", "ou", "ß", "wh", "iti", "q"], repeat=5)))  # made-up words
+    profile = cProfile.Profile()
+    encoded, = profile.runcall(encoder.encode, [text])
+    assert np.frombuffer(encoded, np.int32).tolist() == coding.encode_ordinary(text)
+    assert pstats.Stats(profile).total_calls < 7 ** 5
+
+
+def test_texts_encoded_together_stay_apart(spark, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        encoder = byte_bpe.Encoder(file.read())
+    coding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    texts = ["don'", "t", "we'l", "l", "", "it's'll 'd\n're''ve", "a ", " ", " b", "ü" * 200, "ü1", "2"]
+    ids = coding.encode_ordinary_batch(texts)
+    assert encoder.encode(texts) == [np.array(x, np.int32).tobytes() for x in ids]
+    rows = spark.createDataFrame([*zip(ids, texts, strict=True), (None, "")], "ids array<int>, text string").coalesce(1)
+    back = byte_bpe.decode(F.col("ids"), token_count.load_vocabulary(spark, path))
+    assert [bytes(r["back"]).decode() for r in rows.select(back.alias("back")).collect()] == [*texts, ""]
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(documents, texts):
     for shingle, percent in ((3, 85), (5, 80)):
         sets = {}
