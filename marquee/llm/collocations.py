op11_document_collocations: look phrases up without sorting all candidates again

Symptom: Python time per GB went up as the table grew.
Evidence: Telling each chunk which phrases to count sorted all candidates of a bucket again for every chunk, so the work grew with the square of the input. That stage took 119 s of task time on 0.51 GB.
Fix: The hashes of a chunk are looked up in the sorted candidates by binary search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 950 -> 812 s, shuffle 2.59 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 370 -> 337 MB; at 6 GB of input CPU 18462 -> 7933 s, shuffle 37.24 -> 35.95 GB, spill 0.00 -> 0.00 GB, read 12.69 -> 12.69 GB, longest task 112 -> 38 s, peak JVM execution memory of a task 876 -> 842 MB; with hot keys, at 0.6 GB of input CPU 371 -> 372 s, shuffle 0.61 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -75,6 +75,13 @@ def numbers(packed: bytes, width: int) -> np.ndarray:
     return out.view(np.uint64)[:, 0]
 
 
+def among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each hash is one of ``wanted``, which are sorted; takes time for the hashes, hardly for how many are wanted."""
+    if not len(wanted):
+        return np.zeros(len(hashes), bool)
+    return np.take(wanted, np.searchsorted(wanted, hashes), mode="clip") == hashes
+
+
 def counted(words: Spelled, starts: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
     """The different phrases that start at some words, as text, and how often each does."""
     begin = words.starts[starts]
@@ -127,7 +134,8 @@ def phrase_counts(documents: DataFrame, key: str, text: str, group: str, longest
 
     def answer(rows: pa.Table, mined: pa.Table) -> pa.Table:
         candidates = np.unique(np.concatenate([numbers(x.as_py(), width) for x in mined["frequent"]]))
-        answers = [planes(np.intersect1d(numbers(x.as_py(), width), candidates), width) for x in rows["hashes"]]
+        sent = (np.unique(numbers(x.as_py(), width)) for x in rows["hashes"])
+        answers = [planes(own[among(own, candidates)], width) for own in sent]
         return pa.table({"lang": rows["lang"], "chunk": rows["chunk"], "hashes": pa.array(answers, pa.binary())})
 
     def count(own: pa.Table, answers: pa.Table) -> pa.Table:
@@ -136,8 +144,7 @@ def phrase_counts(documents: DataFrame, key: str, text: str, group: str, longest
         found = [(pa.array([""]), pa.array([len(words.hashes)]))]
         for length in range(1, longest + 1):
             starts, hashes = hashes_of(words, length, lang)
-            at = np.searchsorted(wanted, hashes)
-            found.append(counted(words, starts[np.append(wanted, 0)[at] == hashes] if len(wanted) else starts[:0], length))
+            found.append(counted(words, starts[among(hashes, wanted)], length))
         text, counts = (pa.chunked_array([part[i] for part in found]) for i in (0, 1))
         return pa.table({"lang": pa.array([lang] * len(text), pa.string()), "phrase": text, "count": counts})
 

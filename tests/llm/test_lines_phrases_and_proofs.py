@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,15 @@ def test_collocations_equal_a_count_of_all_phrases(documents, texts, monkeypatch
     assert collocations.collocations(documents.limit(0)).count() == 0
 
 
+def test_hashes_are_found_among_wanted_ones():
+    some = lambda *values: np.array(values, np.uint64)
+    top = 2**64 - 1
+    assert collocations.among(some(0, 3, 4, 4, 9, top), some(3, 4, 8)).tolist() == [False, True, True, True, False, False]
+    assert collocations.among(some(0, top), some(0, top)).tolist() == [True, True]
+    assert collocations.among(some(0, 5), some()).tolist() == [False, False]
+    assert collocations.among(some(), some(5)).tolist() == []
+
+
 def grown(nodes):
     """Root of a tree, and for each node the siblings before and after it on every level."""
     steps, held = [[] for _ in nodes], [[i] for i in range(len(nodes))]
