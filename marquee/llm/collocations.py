op11_document_collocations: count no phrases that are too rare in the whole table

Symptom: Most rows that counting shuffles are phrases the result then drops.
Evidence: A phrase that reached the lowered support in one shard was spelled out and counted in every chunk, even if all shards together hold it too rarely. On 0.51 GB 35.8 million counts were shuffled for 1.7 million frequent phrases.
Fix: A bucket adds up what all chunks sent it, and asks only for phrases that may still be frequent. What a chunk sent as often as it may is always counted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 950 -> 812 s, shuffle 2.59 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 370 -> 337 MB; at 6 GB of input CPU 18462 -> 7933 s, shuffle 37.24 -> 35.95 GB, spill 0.00 -> 0.00 GB, read 12.69 -> 12.69 GB, longest task 112 -> 38 s, peak JVM execution memory of a task 876 -> 842 MB; with hot keys, at 0.6 GB of input CPU 371 -> 372 s, shuffle 0.61 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -7,12 +7,14 @@ for locally frequent phrases, and only their union is counted exactly.
 A shard may be far larger than a task.  Texts are dealt to chunks of a few MB,
 which send the hashes of their phrases, sorted and packed, to the bucket that
 the high bits name.  A bucket mines its part of each shard, and tells every
-chunk which of its phrases to count.  Only these travel as text.  A hash that
-two phrases share makes one more candidate, but no wrong count.
+chunk which of its phrases to count, but for those that all shards together hold
+too rarely.  Only these travel as text.  A hash that two phrases share makes one
+more candidate, but no wrong count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from math import isqrt
 from typing import NamedTuple
 
@@ -82,6 +84,20 @@ def among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.take(wanted, np.searchsorted(wanted, hashes), mode="clip") == hashes
 
 
+def worth_counting(sent: Iterable[np.ndarray], candidates: np.ndarray, most: int, least: int) -> list[np.ndarray]:
+    """The candidates that each chunk has to count: those it sent, unless all chunks together hold them too rarely.
+
+    A chunk sends its sorted hashes, each one up to ``most`` times, so one sent as often may stand for any number.
+    """
+    total, found = np.zeros(len(candidates), np.int64), []
+    for hashes in sent:
+        at = np.searchsorted(candidates, hashes[among(hashes, candidates)])
+        np.add.at(total, at, 1)
+        total[at[most - 1:][at[most - 1:] == at[:max(0, len(at) - most + 1)]]] += least
+        found.append(np.unique(at))
+    return [candidates[at[total[at] >= least]] for at in found]
+
+
 def counted(words: Spelled, starts: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
     """The different phrases that start at some words, as text, and how often each does."""
     begin = words.starts[starts]
@@ -134,8 +150,8 @@ def phrase_counts(documents: DataFrame, key: str, text: str, group: str, longest
 
     def answer(rows: pa.Table, mined: pa.Table) -> pa.Table:
         candidates = np.unique(np.concatenate([numbers(x.as_py(), width) for x in mined["frequent"]]))
-        sent = (np.unique(numbers(x.as_py(), width)) for x in rows["hashes"])
-        answers = [planes(own[among(own, candidates)], width) for own in sent]
+        asked = worth_counting((numbers(x.as_py(), width) for x in rows["hashes"]), candidates, lowered, least)
+        answers = [planes(own, width) for own in asked]
         return pa.table({"lang": rows["lang"], "chunk": rows["chunk"], "hashes": pa.array(answers, pa.binary())})
 
     def count(own: pa.Table, answers: pa.Table) -> pa.Table:

@@ -109,6 +109,16 @@ def test_hashes_are_found_among_wanted_ones():
     assert collocations.among(some(), some(5)).tolist() == []
 
 
+def test_only_phrases_that_may_be_frequent_are_counted():
+    some = lambda *values: np.array(values, np.uint64)
+    # Of hashes sent up to twice: 1 comes four times, 2 three times, 3 twice from one chunk, which may hold it more often.
+    sent = [some(1, 2, 9), some(1, 2, 3, 3), some(1, 2), some(1), some()]
+    asked = collocations.worth_counting(sent, some(1, 2, 3, 7), 2, 4)
+    assert [own.tolist() for own in asked] == [[1], [1, 3], [1], [1], []]
+    assert [own.tolist() for own in collocations.worth_counting(sent, some(), 2, 4)] == [[]] * 5
+    assert [own.tolist() for own in collocations.worth_counting(sent, some(1, 9), 1, 1)] == [[1, 9], [1], [1], [1], []]
+
+
 def grown(nodes):
     """Root of a tree, and for each node the siblings before and after it on every level."""
     steps, held = [[] for _ in nodes], [[i] for i in range(len(nodes))]
