@@ -340,3 +340,14 @@ def test_a_host_of_all_titles_gives_each_title_a_few_candidates(spark):
     credits = spark.range(500).selectExpr("concat('t', id) AS tconst", "explode(array('host', concat('guest', id))) AS nconst")
     casts = network.casts_of_titles(credits, 4).selectExpr("*", "CAST(NULL AS DOUBLE) AS least")
     assert network.titles_by_group(casts, 5).count() <= 500 * 6
+
+
+def test_casts_list_only_people_who_are_on_other_titles_too(spark):
+    # Made-up credits with a repeated one and nulls: "x" is on two titles and an unknown one, the host on four.
+    rows = [("a", "x"), ("a", "x"), ("a", "host"), ("a", "one"), ("b", "x"), ("b", "host"), ("c", "host"), ("d", "two"),
+            ("e", "host"), ("e", None), (None, "x")]
+    credits = network.credit_edges(spark.createDataFrame(rows, "tconst string, nconst string"))
+    got = {r.tconst: (r.size, r.people, r.light, r.heavy) for r in network.casts_of_titles(credits, 3).collect()}
+    x, host = 3, 4  # after those on a single title
+    assert got == {"a": (3, [x, host], [x], [host]), "b": (2, [x, host], [x], [host]), "c": (1, [host], [], [host]),
+                   "d": (1, [], [], []), "e": (1, [host], [], [host])}
