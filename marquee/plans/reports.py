@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from marquee.plans import aliases, credits, crew, episodes, people, ratings, titles
 from marquee.session import fresh_folder
-from marquee.sources.catalogue import CATALOGUE_TABLES
 from marquee.sources.sinks import write_csv_report, write_text_report
 from marquee.sources.tsv import load_catalogue_tsv
 
@@ -74,13 +73,18 @@ TEXT_REPORTS = {"title_ratings_bq_1", "title_ratings_bq_2", "title_ratings_bq_6"
                 "title_basics_bq_3", "title_akas_bq_1", "title_akas_bq_2"}
 
 
+def _write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write a table and count its rows during the same pass."""
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return int(seen.get["rows"])
+
+
 def _write_one(name: str, df: DataFrame, out_dir: str) -> tuple[str, int]:
-    """Write one report and count its rows during the same pass."""
+    """Write one report; returns its name and its number of rows."""
     if name in TEXT_REPORTS:
         return name, write_text_report(df, out_dir, name)
-    seen = Observation(f"rows_{name}_{uuid.uuid4().hex}")
-    write_csv_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
-    return name, int(seen.get["rows"])
+    return name, _write_counted(df, lambda counted: write_csv_report(counted, f"{out_dir.rstrip('/')}/{name}"))
 
 
 def run_report_batch(spark: SparkSession, tables: Tables, out_dir: str,
@@ -106,11 +110,11 @@ def run_text_dump(spark: SparkSession, dump_dir: str, out_dir: str) -> DataFrame
     that all reports read.  Prints the first 10 rows of each table.  Returns the
     rows loaded per table (stage ``load``) and written per report (``report``).
     """
-    loaded, folder = {}, fresh_folder(spark, "text_dump")
+    loaded, rows, folder = {}, [], fresh_folder(spark, "text_dump")
     for name, table in load_catalogue_tsv(spark, dump_dir).items():
-        table.write.parquet(f"{folder}/{name}")
-        loaded[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        rows.append(("load", name, _write_counted(table, lambda counted, path=path: counted.write.parquet(path))))
+        loaded[name] = spark.read.schema(table.schema).parquet(path)
         loaded[name].show(10, truncate=False)
-    rows = [("load", name, loaded[name].count()) for name in CATALOGUE_TABLES]
     return (spark.createDataFrame(rows, "stage string, name string, row_count bigint")
             .union(run_report_batch(spark, loaded, out_dir).select(F.lit("report"), "report", "row_count")))

@@ -1,9 +1,12 @@
 """The catalogue reports against DuckDB reference SQL and against their definitions."""
 
+import os
+
 import pytest
 
 from marquee import jobs
-from marquee.plans import aliases, credits, crew, episodes, people, ratings, titles
+from marquee.plans import aliases, credits, crew, episodes, people, ratings, reports, titles
+from marquee.sources.catalogue import SCHEMAS, TSV_FILES
 from tests.oracle import assert_same_rows, duckdb_rows
 
 EXACT = [
@@ -195,3 +198,18 @@ def test_cross_script_matching_on_made_up_titles(spark):
     assert got["t1"] == ("cyrillic", "mednyy vek", "aka:3", True)
     assert got["t2"] == ("greek", "kalimera", "primary_title", True)
     assert got["t3"][0] == "japanese" and got["t3"][3] is False
+
+
+def test_text_tables_are_counted_while_they_are_loaded(spark, scratch_dir, monkeypatch):
+    # Made-up dump: each table has one line more than the one before, all lines alike, and the last one has no file.
+    *written, empty = TSV_FILES
+    for lines, name in enumerate(written):
+        header, line = "\t".join(SCHEMAS[name].names), "\t".join(["1"] + ["\\N"] * (len(SCHEMAS[name].names) - 1))
+        with open(f"{scratch_dir}/{TSV_FILES[name]}", "w", encoding="utf-8") as file:
+            file.write("\n".join([header] + [line] * lines) + "\n")
+    os.mkdir(f"{scratch_dir}/{TSV_FILES[empty]}")
+    monkeypatch.setattr(reports, "run_report_batch", lambda spark, *_: spark.createDataFrame([], "report string, row_count bigint"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(1)), "count", lambda _: pytest.fail("a loaded table is read again to count it"))
+        got = reports.run_text_dump(spark, scratch_dir, f"{scratch_dir}/reports")
+    assert {r.name: r.row_count for r in got.collect()} == {name: n for n, name in enumerate(written)} | {empty: 0}
